@@ -347,9 +347,5 @@ run_user_profile_changes = _on_log(user_profile_changes)
 run_duplicate_log_records = _on_log(duplicate_log_records)
 run_late_arrivals_per_file = _on_log(late_arrivals_per_file)
 
-# The instant checked by default: 2025-03-01 00:00 UTC.
-LEVEL_AS_OF_DEFAULT_MS = 1_740_787_200_000
-
-
-def run_user_level_as_of(spark: SparkSession, data_dir: str, instant_ms: int = LEVEL_AS_OF_DEFAULT_MS) -> DataFrame:
+def run_user_level_as_of(spark: SparkSession, data_dir: str, instant_ms: int) -> DataFrame:
     return user_level_as_of(tables.play_log(spark, data_dir), instant_ms)

@@ -15,7 +15,7 @@ earlier tables loaded and can simply be repeated (see :func:`run_etl`). With
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -164,3 +164,45 @@ def run_etl_rerun_same_input(spark: SparkSession, data_dir: str) -> DataFrame:
     load_model(wh, run=2)
     facts = wh.table("model", "songplays")
     return facts.where(F.col(wh.run_col) == 2).select(*schemas.FACT_COLUMNS)
+
+
+# ---------------------------------------------------------------- incremental runs
+
+def landed_by(df: DataFrame, cutoff_date: str, path_col: str = "src_file") -> Column:
+    """True for rows whose landing file is dated (YYYY-MM-DD in its name) on or before ``cutoff_date``."""
+    d = F.to_date(F.regexp_extract(F.col(path_col), r"(\d{4}-\d{2}-\d{2})", 1))
+    return d <= F.to_date(F.lit(cutoff_date))
+
+
+def in_song_folders(pattern: str, path_col: str = "src_file") -> Column:
+    """True for song files whose first folder under song_data/ matches the regex ``pattern``."""
+    return F.regexp_like(F.col(path_col), F.lit(f"^song_data/{pattern}/"))
+
+
+def run_batches(spark: SparkSession, batches: list[tuple[DataFrame | None, DataFrame | None]],
+                steps: list[str], purpose: str = "incremental") -> AuditedWarehouse:
+    """Stage each (events, songs) batch in turn and run ``steps`` after each, in a fresh audited warehouse."""
+    wh = fresh_warehouse(spark, purpose, audited=True)
+    for run, (events, songs) in enumerate(batches, start=1):
+        stage(wh, events, songs)
+        load_model(wh, run, steps)
+    return wh
+
+
+def split_batches(play_log: DataFrame | None, song_records: DataFrame | None, first_events: Column | None,
+                  first_songs: Column | None) -> list[tuple[DataFrame | None, DataFrame | None]]:
+    """Two staging batches: the rows matching the ``first_*`` predicates, then all the others."""
+    def part(df, cond, first):
+        if df is None:
+            return None
+        keep = cond if first else ~cond
+        return df.where(keep)
+    events = [None, None] if play_log is None else [conform_play_log(part(play_log, first_events, True)),
+                                                     conform_play_log(part(play_log, first_events, False))]
+    songs = [None, None] if song_records is None else [conform_song_records(part(song_records, first_songs, True)),
+                                                        conform_song_records(part(song_records, first_songs, False))]
+    return list(zip(events, songs))
+
+
+def incremental_table(wh: AuditedWarehouse, table: str, run_name: str) -> DataFrame:
+    return wh.table("model", table).withColumnRenamed(wh.run_col, run_name)

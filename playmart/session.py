@@ -27,11 +27,16 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "playmart",
-                  extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings above."""
+                  driver_memory: str = "8g", extra: dict | None = None) -> SparkSession:
+    """Create or reuse a session with the settings above.
+
+    ``driver_memory`` only takes effect when this call starts the JVM (local mode runs
+    every task inside the driver, so it is the only memory setting that matters there).
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -106,3 +106,30 @@ def conform_song_records(song_records: DataFrame) -> DataFrame:
 def check_required(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     """Re-check byte limits and required columns of rows already typed as ``schema``."""
     return df.select(*[conform_column(df, f, table) for f in schema.fields])
+
+
+# ---------------------------------------------------------------- validation without failing
+
+def bad_type_flag(c: Column, source: T.DataType, target: T.DataType) -> Column:
+    """True when a non-empty value does not convert to ``target`` (as ``conform`` would reject)."""
+    if isinstance(target, (T.ShortType, T.IntegerType, T.LongType)):
+        lo, hi = _RANGES[type(target)]
+        if isinstance(source, T.StringType):
+            text = F.nullif(c, F.lit(""))
+            num = text.try_cast("decimal(38,9)")
+            return F.coalesce(text.isNotNull() & (num.isNull() | (num != F.floor(num)) | (num < F.lit(lo))
+                                                   | (num > F.lit(hi))), F.lit(False))
+        return F.coalesce((c.cast("double") != F.floor(c.cast("double"))) | (c < F.lit(lo)) | (c > F.lit(hi)),
+                          F.lit(False))
+    if isinstance(target, T.DoubleType) and isinstance(source, T.StringType):
+        text = F.nullif(c, F.lit(""))
+        return F.coalesce(text.isNotNull() & text.try_cast("double").isNull(), F.lit(False))
+    return F.lit(False)
+
+
+def too_long_flag(c: Column, field: T.StructField) -> Column:
+    """True when a string is longer than the field's UTF-8 byte limit."""
+    limit = field.metadata.get("max_bytes")
+    if limit is None:
+        return F.lit(False)
+    return F.coalesce(utf8_bytes(c.cast("string")) > F.lit(limit), F.lit(False))
