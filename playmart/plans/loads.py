@@ -99,9 +99,7 @@ def run_etl(wh: Warehouse, batches: list[tuple[DataFrame | None, DataFrame | Non
 
 def fresh_warehouse(spark: SparkSession, purpose: str, audited: bool = False) -> Warehouse:
     root = new_work_dir(spark, purpose)
-    wh = AuditedWarehouse(spark, root) if audited else Warehouse(spark, root)
-    wh.create_tables()
-    return wh
+    return AuditedWarehouse(spark, root) if audited else Warehouse(spark, root)
 
 
 def _first_load(spark: SparkSession, data_dir: str, steps: list[str], stage_events: bool, stage_songs: bool,

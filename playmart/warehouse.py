@@ -64,7 +64,11 @@ class Warehouse:
         return path_exists(self.spark, self.path(namespace, table) + "/_SUCCESS")
 
     def table(self, namespace: str, table: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(namespace, table)).parquet(self.path(namespace, table))
+        """The table's rows; a table never written reads as empty (no job is run for it)."""
+        schema = self.schema(namespace, table)
+        if not self.exists(namespace, table):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(namespace, table))
 
     # ------------------------------------------------------------ DDL
 
@@ -107,6 +111,8 @@ class Warehouse:
     def max_value(self, namespace: str, table: str, column: str) -> int:
         """Largest value of a numeric column, 0 for an empty table (a single scalar)."""
         from pyspark.sql import functions as F
+        if not self.exists(namespace, table):
+            return 0
         row = self.table(namespace, table).agg(F.max(column).alias("m")).first()
         return int(row["m"]) if row and row["m"] is not None else 0
 
