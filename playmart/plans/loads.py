@@ -204,3 +204,68 @@ def split_batches(play_log: DataFrame | None, song_records: DataFrame | None, fi
 
 def incremental_table(wh: AuditedWarehouse, table: str, run_name: str) -> DataFrame:
     return wh.table("model", table).withColumnRenamed(wh.run_col, run_name)
+
+
+# ---------------------------------------------------------------- restartable runs
+
+class InterruptedRun(RuntimeError):
+    """Raised to stop a run part way (for instance to exercise a restart)."""
+
+
+RUN_STEPS = ["stage_events", "stage_songs"] + LOAD_STEPS
+
+
+def _marker(wh: Warehouse, run_key: str, step: str) -> str:
+    return f"{wh.root.rstrip('/')}/_journal/{run_key}/{step}"
+
+
+def run_etl_resumable(wh: Warehouse, run_key: str, events: DataFrame | None, songs: DataFrame | None,
+                      stop_after: str | None = None) -> Warehouse:
+    """Stage and load one batch, journaling each committed step so a rerun resumes after it.
+
+    A step is journaled only after its write job has committed, and a rerun with the
+    same ``run_key`` skips journaled steps, so appends (staging, fact, calendar) are not
+    repeated and the model ends as after one uninterrupted run.
+    """
+    from playmart.warehouse import path_exists
+    jvm = wh.spark.sparkContext._jvm
+    conf = wh.spark.sparkContext._jsc.hadoopConfiguration()
+    for step in RUN_STEPS:
+        marker = _marker(wh, run_key, step)
+        if path_exists(wh.spark, marker):
+            continue
+        if step == "stage_events":
+            stage(wh, events=events)
+        elif step == "stage_songs":
+            stage(wh, songs=songs)
+        else:
+            load_step(wh, step)
+        p = jvm.org.apache.hadoop.fs.Path(marker)
+        p.getFileSystem(conf).create(p, True).close()
+        if stop_after == step:
+            raise InterruptedRun(f"run {run_key} stopped after {step}")
+    return wh
+
+
+def same_tables(a: Warehouse, b: Warehouse) -> DataFrame:
+    """Per table: row counts in both warehouses and whether they hold the same multiset of rows."""
+    spark = a.spark
+    rows = []
+    for ns, t in a.all_tables():
+        ta, tb = a.table(ns, t), b.table(ns, t)
+        same = ta.exceptAll(tb).limit(1).count() == 0 and tb.exceptAll(ta).limit(1).count() == 0
+        rows.append((f"{ns}.{t}", ta.count(), tb.count(), same))
+    return spark.createDataFrame(rows, "table_name string, rows_restarted long, rows_uninterrupted long, same boolean")
+
+
+def run_etl_restart_after_failure(spark: SparkSession, data_dir: str, stop_after: str = "users") -> DataFrame:
+    """Stop a run after ``stop_after``, rerun it, and compare with one uninterrupted run."""
+    events, songs = staged_events(spark, data_dir), staged_songs(spark, data_dir)
+    clean = run_etl_resumable(fresh_warehouse(spark, "uninterrupted"), "run-1", events, songs)
+    restarted = fresh_warehouse(spark, "restarted")
+    try:
+        run_etl_resumable(restarted, "run-1", events, songs, stop_after=stop_after)
+    except InterruptedRun:
+        pass
+    run_etl_resumable(restarted, "run-1", events, songs)
+    return same_tables(restarted, clean)
