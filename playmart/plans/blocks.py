@@ -139,7 +139,7 @@ def join_fact_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = build_model(spark, data_dir)
+    m = build_model(spark, data_dir, with_ids=True)
     return reports._star(m["songplays"], m["songs"], m["artists"], ["songplay_id", "start_time", "user_id"])
 
 

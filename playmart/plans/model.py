@@ -16,6 +16,7 @@ rerun gives the same rows:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -23,6 +24,7 @@ from playmart.functions.flags import presence_flag
 from playmart.functions.time import calendar_parts
 from playmart.operators.keys import merge_dimension, new_rows, with_surrogate_key
 from playmart.operators.ranking import best_per_key
+from playmart.session import checkpoint_root
 from playmart.sources.conform import check_required
 
 
@@ -112,11 +114,27 @@ def unstored_songplays(candidates: DataFrame, songplays: DataFrame) -> DataFrame
 
 
 def number_songplays(rows: DataFrame, start_id: int = 0) -> DataFrame:
-    """Give new fact rows ids above ``start_id`` and check the fact's types and limits."""
-    numbered = with_surrogate_key(rows, "songplay_id", fact_order(), "start_time", start_id)
+    """Give new fact rows ids above ``start_id`` and check the fact's types and limits.
+
+    Numbering needs the per-second row counts before it can number any row, so the
+    rows are checkpointed first (written once to the shared checkpoint folder) rather
+    than recomputed for the counts.
+    """
+    checkpoint_root(rows.sparkSession)
+    checked = check_required(rows, FACT_ROW, "model.songplays").checkpoint(eager=True)
+    numbered = with_surrogate_key(checked, "songplay_id", fact_order(), "start_time", start_id)
     return check_required(numbered, schemas.SONGPLAYS, "model.songplays")
 
 
+# The fact's columns without its generated id.
+FACT_ROW = T.StructType([f for f in schemas.SONGPLAYS.fields if f.name != "songplay_id"])
+
+
+def checked_songplays(staged_events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """Fact rows of a first load, checked, without ids (for reports that never read the id)."""
+    return check_required(candidate_songplays(staged_events, staged_songs), FACT_ROW, "model.songplays")
+
+
 def load_songplays(staged_events: DataFrame, staged_songs: DataFrame, songplays: DataFrame | None = None,
                    start_id: int = 0) -> DataFrame:
     """Fact rows to append: candidates not yet stored, numbered after ``start_id``."""

@@ -132,5 +132,5 @@ def run_artist_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_model_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = build_model(spark, data_dir)
+    m = build_model(spark, data_dir, with_ids=True)
     return integrity_checks(m["songplays"], m["users"], m["songs"], m["artists"], m["time"])

@@ -26,11 +26,16 @@ def staged_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return staged_events(spark, data_dir), staged_songs(spark, data_dir)
 
 
-def build_model(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The five model tables of a first load over all inputs of ``data_dir``."""
+def build_model(spark: SparkSession, data_dir: str, with_ids: bool = False) -> dict[str, DataFrame]:
+    """The five model tables of a first load over all inputs of ``data_dir``.
+
+    Fact ids are generated only when asked for; reports that never read them skip the
+    numbering pass.
+    """
     events, songs = staged_inputs(spark, data_dir)
+    facts = model.load_songplays(events, songs) if with_ids else model.checked_songplays(events, songs)
     return {
-        "songplays": model.load_songplays(events, songs),
+        "songplays": facts,
         "users": model.upsert_users(events),
         "songs": model.upsert_songs(songs),
         "artists": model.upsert_artists(songs),
