@@ -34,11 +34,15 @@ def default_paths(schema: T.StructType) -> dict[str, str]:
 
 def read_landing_files(spark: SparkSession, uri: str, glob: str | None = None) -> DataFrame:
     """Every file under ``uri`` (nested folders included) as landing lines, numbered from 1."""
-    reader = spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
+    reader = spark.read.option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(uri).select(F.input_file_name().alias("file_path"), F.col("value"))
-    lines = files.select("file_path", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "text"))
+    files = reader.text(uri, wholetext=True).select(F.input_file_name().alias("file_path"),
+                                                    F.split(F.col("value"), "\n").alias("parts"))
+    # A final line break ends the last line; it does not start another.
+    parts = F.when(F.element_at("parts", -1) == F.lit(""), F.slice("parts", 1, F.size("parts") - 1)) \
+        .otherwise(F.col("parts"))
+    lines = files.select("file_path", F.posexplode(parts).alias("pos", "text"))
     return lines.select("file_path", (F.col("pos") + 1).cast("long").alias("line_no"),
                         F.regexp_replace("text", "\r$", "").alias("text"))
 
