@@ -51,8 +51,8 @@ def test_only_needed_columns_are_read(spark):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "play_log" in line]
     assert scans
     for scan in scans:
-        schema = re.search(r"ReadSchema: struct<([^>]*)>", scan).group(1)
-        assert "registration" not in schema and "auth" not in schema and "firstName" not in schema
+        columns = {c.split("#")[0] for c in re.search(r"FileScan parquet \[([^\]]*)\]", scan).group(1).split(",")}
+        assert not columns & {"registration", "auth", "firstName", "lastName", "gender", "method", "status"}
 
 
 def test_play_filter_reaches_the_staged_table_scan(spark):
