@@ -60,38 +60,49 @@ def single_object(text: Column) -> Column:
     return F.trim(folded) == F.lit("O")
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, paths: dict[str, str] | None = None) -> DataFrame:
-    """Non-blank lines with ``_malformed`` and ``_f``: a struct of one string per staging column.
-
-    The values travel as one struct column so that later filters over many of them
-    stay small for the optimizer.
+def parse_lines(lines: DataFrame, schema: T.StructType, paths: dict[str, str] | None = None,
+                with_reason: bool = False) -> DataFrame:
+    """Non-blank lines with ``_malformed``, ``_f`` (one string per staging column) and,
+    if asked, ``reason`` (see :func:`first_problem`).
+
+    Parsing and every value extraction happen inside one lambda over the parsed variant,
+    so the JSON is parsed once per line even where the optimizer copies the expression
+    (for instance into a filter on ``reason`` pushed below this projection).
     """
     paths = paths or default_paths(schema)
-    parsed = lines.where(~is_blank_line()).withColumn("_v", F.expr("try_parse_json(text)"))
-    malformed = F.col("_v").isNull() | ~single_object(F.col("text"))
-    fields = F.struct(*[F.expr(f"try_variant_get(_v, \"{paths[f.name]}\", 'string')").alias(f.name)
-                        for f in schema.fields])
-    return parsed.select(*lines.columns, malformed.alias("_malformed"), fields.alias("_f"))
+    text = F.col("text")
+
+    def build(v: Column) -> Column:
+        malformed = v.isNull() | ~single_object(text)
+        values = {f.name: F.try_variant_get(v, paths[f.name], "string") for f in schema.fields}
+        parts = [malformed.alias("_malformed"), F.struct(*[c.alias(n) for n, c in values.items()]).alias("_f")]
+        if with_reason:
+            parts.append(first_problem(malformed, values, schema).alias("reason"))
+        return F.struct(*parts)
+
+    parsed = F.transform(F.array(F.expr("try_parse_json(text)")), build)[0]
+    out = lines.where(~is_blank_line()).withColumn("_p", parsed)
+    cols = ["_malformed", "_f"] + (["reason"] if with_reason else [])
+    return out.select(*lines.columns, *[F.col("_p")[c].alias(c) for c in cols])
 
 
-def first_problem(parsed: DataFrame, schema: T.StructType) -> Column:
+def first_problem(malformed: Column, values: dict[str, Column], schema: T.StructType) -> Column:
     """'malformed', 'bad_type' or 'too_long' (the first that applies), else NULL."""
     bad_type = F.lit(False)
     too_long = F.lit(False)
     for f in schema.fields:
-        c = F.col("_f")[f.name]
+        c = values[f.name]
         bad_type = bad_type | bad_type_flag(c, T.StringType(), f.dataType)
         if isinstance(f.dataType, T.StringType):
             too_long = too_long | too_long_flag(c, f)
-    return (F.when(F.col("_malformed"), F.lit("malformed"))
+    return (F.when(malformed, F.lit("malformed"))
             .when(bad_type, F.lit("bad_type"))
             .when(too_long, F.lit("too_long")))
 
 
 def validate_log_lines(lines: DataFrame, paths: dict[str, str] | None = None) -> DataFrame:
     """Every non-blank line with ``reason``: its first problem, NULL for a good line."""
-    parsed = parse_lines(lines, schemas.STAGING_EVENTS, paths)
-    return parsed.withColumn("reason", first_problem(parsed, schemas.STAGING_EVENTS))
+    return parse_lines(lines, schemas.STAGING_EVENTS, paths, with_reason=True)
 
 
 def quarantine_report(lines: DataFrame, paths: dict[str, str] | None = None) -> DataFrame:
