@@ -256,9 +256,10 @@ def _level_periods(play_log: DataFrame) -> DataFrame:
 def user_level_history(play_log: DataFrame) -> DataFrame:
     periods = _level_periods(play_log).groupBy("userId", "period").agg(
         F.first("level").alias("level"), F.min("ts").alias("valid_from"), F.count(F.lit(1)).alias("events"))
-    w = Window.partitionBy("userId").orderBy("period")
-    return periods.select(user_int().alias("user_id"), "level", "valid_from",
-                          F.lead("valid_from").over(w).alias("valid_to"), "events")
+    # Periods are numbered 1, 2, ... per user, so the next one is an equi-join away.
+    following = periods.select("userId", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
+    return periods.join(following, ["userId", "period"], "left").select(
+        user_int().alias("user_id"), "level", "valid_from", "valid_to", "events")
 
 
 def user_level_as_of(play_log: DataFrame, instant_ms: int) -> DataFrame:
