@@ -34,7 +34,6 @@ from playmart.warehouse import Warehouse, path_exists
 LATENESS = "11 days"
 # Events at most 30 minutes apart share a session; the window end is exclusive.
 SESSION_GAP = "1800001 milliseconds"
-EVENT_KEY = [c for c in schemas.column_names(schemas.STAGING_EVENTS)]
 
 
 def table_stream(spark: SparkSession, folder: str, glob: str, files_per_trigger: int | None = None) -> DataFrame:
