@@ -6,6 +6,10 @@ bucket that is needed across a bucket boundary (its last row, its running total)
 taken into a small per-bucket table, windowed per key over buckets, and joined back.
 A key's bucket table has one row per active bucket, so even a key holding a third of
 all rows only puts its bucket summaries, never its rows, in one task.
+
+The windowed rows feed both the per-bucket table and the final join, so they are
+checkpointed once (written to the shared checkpoint folder) instead of being
+recomputed, with everything upstream of them, for each use.
 """
 
 from __future__ import annotations
@@ -15,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.session import checkpoint_root
+
 HOUR_MS = 3_600_000
 
 
@@ -37,6 +43,8 @@ def previous_row(df: DataFrame, keys: Sequence[str], bucket: Column, order_by: S
               .withColumn("_is_last", F.lead(F.lit(1)).over(wb).isNull()))
     for c in carry:
         tagged = tagged.withColumn(prefix + c, F.lag(F.col(c)).over(wb))
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     lasts = tagged.where(F.col("_is_last")).select(*keys, "_bkt", *[F.col(c).alias(f"_l_{c}") for c in carry])
     wk = Window.partitionBy(*keys).orderBy("_bkt")
     boundary = lasts.select(*keys, "_bkt", *[F.lag(F.col(f"_l_{c}")).over(wk).alias(f"_b_{c}") for c in carry])
@@ -55,6 +63,8 @@ def running_count(df: DataFrame, keys: Sequence[str], bucket: Column, order_by:
     wb = Window.partitionBy(*keys, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     tagged = (df.withColumn("_bkt", bucket)
               .withColumn("_inb", F.sum(F.col(flag).cast("long")).over(wb)))
+    checkpoint_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     totals = tagged.groupBy(*keys, "_bkt").agg(F.sum(F.col(flag).cast("long")).alias("_tot"))
     wk = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bkt", F.coalesce(F.sum("_tot").over(wk), F.lit(0)).alias("_off"))

@@ -256,6 +256,7 @@ def _level_periods(play_log: DataFrame) -> DataFrame:
 def user_level_history(play_log: DataFrame) -> DataFrame:
     periods = _level_periods(play_log).groupBy("userId", "period").agg(
         F.first("level").alias("level"), F.min("ts").alias("valid_from"), F.count(F.lit(1)).alias("events"))
+    periods = periods.checkpoint(eager=True)
     # Periods are numbered 1, 2, ... per user, so the next one is an equi-join away.
     following = periods.select("userId", (F.col("period") - 1).alias("period"), F.col("valid_from").alias("valid_to"))
     return periods.join(following, ["userId", "period"], "left").select(
@@ -296,16 +297,15 @@ def file_date(path_col: str = "src_file") -> Column:
 
 
 def duplicate_log_records(play_log: DataFrame) -> DataFrame:
+    """One pass: copies per (file, record), then per file and record the first file holding it."""
     record = [c for c in play_log.columns if c != "src_file"]
-    rows = play_log.groupBy("src_file").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = play_log.distinct()
-    w = Window.partitionBy(*record)
-    flagged = distinct.withColumn("_first_file", F.min("src_file").over(w))
+    copies = play_log.groupBy("src_file", *record).agg(F.count(F.lit(1)).alias("_n"))
+    flagged = copies.withColumn("_first_file", F.min("src_file").over(Window.partitionBy(*record)))
     per_file = flagged.groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
+        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.count(F.when(F.col("_first_file") < F.col("src_file"), 1)).alias("redelivered"))
-    return rows.join(per_file, "src_file").select(
-        "src_file", "rows", (F.col("rows") - F.col("distinct_rows")).alias("repeats"), "redelivered")
+    return per_file.select("src_file", "rows", (F.col("rows") - F.col("distinct_rows")).alias("repeats"),
+                           "redelivered")
 
 
 def late_arrivals_per_file(play_log: DataFrame) -> DataFrame:
