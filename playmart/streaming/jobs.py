@@ -56,8 +56,26 @@ def distinct_plays_stream(log: DataFrame) -> DataFrame:
     return plays.dropDuplicates(schemas.PLAY_KEY + ["event_time"])
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stateful query: one per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    """Start a query on what has landed, wait for it to finish.
+
+    A stateful query fixes its number of state partitions when it first starts (later
+    restarts keep the number recorded in the checkpoint); it is taken from the
+    cluster's parallelism rather than from the session's shuffle setting.
+    """
+    spark = SparkSession.getActiveSession()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions(spark)))
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, before)
     q.awaitTermination()
 
 
