@@ -11,9 +11,8 @@ from __future__ import annotations
 
 import argparse
 
-from playmart.plans import loads, reports, staging
+from playmart.plans import reports, staging
 from playmart.session import build_session
-from playmart.sources import landing
 from playmart.warehouse import Warehouse
 
 REPORTS = {
@@ -39,9 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     wh = Warehouse(spark, args.warehouse)
     if args.command == "etl":
         root = args.landing.rstrip("/")
-        staging.quarantine_and_stage(wh, landing.read_landing_files(spark, f"{root}/log_data"))
-        loads.stage(wh, songs=landing.stage_song_files(landing.read_landing_files(spark, f"{root}/song_data")))
-        loads.load_model(wh)
+        staging.load_landing(wh, f"{root}/log_data", f"{root}/song_data")
         for ns, t in wh.all_tables():
             print(f"{ns}.{t}: {wh.table(ns, t).count()} rows")
     else:

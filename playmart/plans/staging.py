@@ -84,3 +84,20 @@ def run_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts:
         out = out.unionByName(p)
     return out
+
+
+def load_landing(wh: Warehouse, events_uri: str, songs_uri: str, quarantine: bool = True) -> Warehouse:
+    """One full run from raw files: stage log and song files, then load the five model tables.
+
+    With ``quarantine`` bad log lines are held back with their reason and only files
+    without one are staged; otherwise any bad line fails the run before anything is
+    staged.
+    """
+    spark = wh.spark
+    if quarantine:
+        quarantine_and_stage(wh, landing.read_landing_files(spark, events_uri))
+    else:
+        stage(wh, events=landing.read_json_paths(spark, events_uri))
+    stage(wh, songs=landing.read_json_auto(spark, songs_uri))
+    load_model(wh)
+    return wh

@@ -144,3 +144,33 @@ def stage_song_files(lines: DataFrame, paths: dict[str, str] | None = None) -> D
     parsed = _guarded(parse_lines(texts.select(*LINE_COLUMNS), schemas.STAGING_SONGS, paths), schemas.STAGING_SONGS,
                       "staging.songs: malformed JSON file")
     return parsed.select(*[conform_column(parsed, f, "staging.songs") for f in schemas.STAGING_SONGS.fields])
+
+
+# ---------------------------------------------------------------- loads straight from files
+
+def read_json_paths(spark: SparkSession, uri: str, schema: T.StructType = schemas.STAGING_EVENTS,
+                    paths: list[str] | None = None) -> DataFrame:
+    """Typed staging rows from every JSON-lines file under ``uri``, one JSON path per column.
+
+    ``paths`` lists one path per schema column, in column order (default: each column's
+    own name as key). Any bad line fails the load.
+    """
+    mapping = dict(zip(schemas.column_names(schema), paths)) if paths else None
+    lines = read_landing_files(spark, uri)
+    parsed = _guarded(parse_lines(lines, schema, mapping), schema, f"{schema_name(schema)}: malformed JSON line")
+    return parsed.select(*[conform_column(parsed, f, schema_name(schema)) for f in schema.fields])
+
+
+def read_json_auto(spark: SparkSession, uri: str, schema: T.StructType = schemas.STAGING_SONGS) -> DataFrame:
+    """Typed staging rows from every one-object JSON file under ``uri``, keys matched to column names."""
+    texts = song_file_texts(read_landing_files(spark, uri))
+    parsed = _guarded(parse_lines(texts.select(*LINE_COLUMNS), schema), schema,
+                      f"{schema_name(schema)}: malformed JSON file")
+    return parsed.select(*[conform_column(parsed, f, schema_name(schema)) for f in schema.fields])
+
+
+def schema_name(schema: T.StructType) -> str:
+    for name, s in (("staging.events", schemas.STAGING_EVENTS), ("staging.songs", schemas.STAGING_SONGS)):
+        if s == schema:
+            return name
+    return "staging"

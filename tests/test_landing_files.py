@@ -89,3 +89,20 @@ def test_reasons_in_order(spark):
     got = {r.line_no: r.reason for r in landing.quarantine_report(lines).collect()}
     assert got == {1: "malformed", 2: "bad_type", 3: "too_long"}
     assert landing.validate_log_lines(lines).where(F.col("line_no") == 4).count() == 0
+
+
+def test_loads_straight_from_files(spark, tmp_path):
+    logs, songs = tmp_path / "log_data", tmp_path / "song_data"
+    write(str(logs / "2018" / "12" / "a.json"), [json.dumps(PLAY), LOGGED_OUT])
+    write(str(songs / "A" / "B" / "C" / "TR1.json"), [json.dumps(SONG)])
+    paths = [f"$['{k}']" for k in ["artist", "auth", "firstName", "gender", "itemInSession", "lastName", "length",
+                                   "level", "location", "method", "page", "registration", "sessionId", "song",
+                                   "status", "ts", "userAgent", "userId"]]
+    events = landing.read_json_paths(spark, str(logs), paths=paths)
+    assert events.count() == 2
+    assert landing.read_json_auto(spark, str(songs)).first().song_id == "S1"
+    from playmart.plans import staging
+    from playmart.plans.loads import fresh_warehouse
+    wh = staging.load_landing(fresh_warehouse(spark, "files"), str(logs), str(songs))
+    facts = wh.table("model", "songplays").collect()
+    assert [(f.song_id, f.user_id) for f in facts] == [("S1", 1)]
