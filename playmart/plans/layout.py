@@ -54,8 +54,10 @@ def run_write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_fact_by_day(facts: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write fact rows into one folder per UTC day; an overwrite replaces only the days present."""
-    (facts.withColumn("day", utc_date("start_time")).repartition("day")
-     .sortWithinPartitions("start_time").write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    # Range partitions on (day, start_time) split a heavy day over several writers and
+    # leave every file sorted on start_time.
+    (facts.withColumn("day", utc_date("start_time")).repartitionByRange("day", "start_time")
+     .sortWithinPartitions("day", "start_time").write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(path))
 
 
