@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.session import checkpoint_root
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -48,3 +50,27 @@ def group_count(df: DataFrame, keys: Sequence, name: str = "cnt") -> DataFrame:
 def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct combinations of ``columns`` (a grouping with no aggregate)."""
     return df.select(*columns).distinct()
+
+
+def number_rows(df: DataFrame, order_by: Sequence[Column], name: str, parts: int | None = None) -> DataFrame:
+    """Number all rows 1..n in ``order_by`` order without sorting them in one task.
+
+    Rows are range-partitioned on the full order and sorted within each range; a row's
+    position in its range comes from its place in the sorted partition, and the
+    offset of each range from a table of per-range counts (one row per range). The
+    order must be total (unique keys) for the numbers to be repeatable.
+    """
+    spark = df.sparkSession
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    local = ranged.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33) + 1)
+    # Counts and positions must come from the same ranges: materialize them once.
+    checkpoint_root(spark)
+    local = local.checkpoint(eager=True)
+    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return (local.join(offsets, "_part").withColumn(name, (F.col("_off") + F.col("_local")).cast("long"))
+            .drop("_part", "_mid", "_local", "_off"))

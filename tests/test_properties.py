@@ -62,3 +62,14 @@ def test_ids_dense_unique_and_ordered(spark, times, start):
     assert ids == list(range(start + 1, start + len(times) + 1))
     by_id = sorted(out, key=lambda r: r.id)
     assert [(r.start_time, r.u) for r in by_id] == sorted((r.start_time, r.u) for r in out)
+
+
+@SETTINGS
+@given(values=st.lists(st.tuples(st.integers(0, 5), st.text("abc", max_size=3)), min_size=1, max_size=40,
+                       unique=True), parts=st.integers(1, 6))
+def test_global_numbering_matches_a_sort(spark, values, parts):
+    from playmart.operators.ranking import number_rows
+    df = spark.createDataFrame(values, "n int, s string")
+    got = sorted((r.pos, r.n, r.s) for r in number_rows(df, [F.col("n").desc(), F.col("s")], "pos", parts).collect())
+    expected = [(i + 1, n, s) for i, (n, s) in enumerate(sorted(values, key=lambda v: (-v[0], v[1])))]
+    assert got == expected
