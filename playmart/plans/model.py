@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.functions.flags import presence_flag
 from playmart.functions.time import calendar_parts
-from playmart.operators.keys import merge_dimension, new_rows, with_surrogate_key
-from playmart.operators.ranking import best_per_key
-from playmart.session import checkpoint_root
+from playmart.operators.keys import merge_dimension, new_rows
+from playmart.operators.ranking import best_per_key, number_rows
 from playmart.sources.conform import check_required
 
 
@@ -114,16 +113,17 @@ def unstored_songplays(candidates: DataFrame, songplays: DataFrame) -> DataFrame
 
 
 def number_songplays(rows: DataFrame, start_id: int = 0) -> DataFrame:
-    """Give new fact rows ids above ``start_id`` and check the fact's types and limits.
+    """Give new fact rows dense ids above ``start_id`` and check the fact's types and limits.
 
-    Numbering needs the per-second row counts before it can number any row, so the
-    rows are checkpointed first (written once to the shared checkpoint folder) rather
-    than recomputed for the counts.
+    Ids follow the fact columns in ascending order (NULLs last); they come from range
+    partitions over that order with per-range offsets, so no task sorts more than its
+    range, however the rows crowd into one second or one user.
     """
-    checkpoint_root(rows.sparkSession)
-    checked = check_required(rows, FACT_ROW, "model.songplays").checkpoint(eager=True)
-    numbered = with_surrogate_key(checked, "songplay_id", fact_order(), "start_time", start_id)
-    return check_required(numbered, schemas.SONGPLAYS, "model.songplays")
+    checked = check_required(rows, FACT_ROW, "model.songplays")
+    numbered = number_rows(checked, fact_order(), "_pos")
+    numbered = numbered.withColumn("songplay_id", (F.col("_pos") + F.lit(start_id)).cast("long")).drop("_pos")
+    return check_required(numbered.select(*schemas.column_names(schemas.SONGPLAYS)), schemas.SONGPLAYS,
+                          "model.songplays")
 
 
 # The fact's columns without its generated id.
