@@ -28,7 +28,7 @@ from playmart.operators.ranking import top_k_per_group
 from playmart.plans import model
 from playmart.session import new_work_dir
 from playmart.sources import landing
-from playmart.sources.conform import conform_song_records
+from playmart.sources.conform import check_required, conform_song_records
 from playmart.warehouse import Warehouse, path_exists
 
 LATENESS = "11 days"
@@ -117,6 +117,8 @@ def stream_songplays(spark: SparkSession, folder: str, glob: str, song_records:
     facts = plays.join(songs, cond, "left").select(
         F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), "level", "song_id", "artist_id",
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"))
+    # The same required columns and byte limits as the batch fact load.
+    facts = check_required(facts, model.FACT_ROW, "model.songplays")
     out = f"{work}/songplays"
     _run(facts.writeStream.outputMode("append").format("parquet").option("path", out), f"{work}/checkpoint")
     return spark.read.parquet(out)
