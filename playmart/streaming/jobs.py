@@ -61,14 +61,13 @@ def state_partitions(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 
 
-def _run(writer, checkpoint: str) -> None:
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
     """Start a query on what has landed, wait for it to finish.
 
     A stateful query fixes its number of state partitions when it first starts (later
     restarts keep the number recorded in the checkpoint); it is taken from the
     cluster's parallelism rather than from the session's shuffle setting.
     """
-    spark = SparkSession.getActiveSession()
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, str(state_partitions(spark)))
@@ -99,7 +98,7 @@ def stream_plays_per_hour(spark: SparkSession, folder: str, glob: str, work: str
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint")
+    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(publish), f"{work}/checkpoint")
     return spark.read.parquet(out)
 
 
@@ -120,7 +119,7 @@ def stream_songplays(spark: SparkSession, folder: str, glob: str, song_records:
     # The same required columns and byte limits as the batch fact load.
     facts = check_required(facts, model.FACT_ROW, "model.songplays")
     out = f"{work}/songplays"
-    _run(facts.writeStream.outputMode("append").format("parquet").option("path", out), f"{work}/checkpoint")
+    _run(spark, facts.writeStream.outputMode("append").format("parquet").option("path", out), f"{work}/checkpoint")
     return spark.read.parquet(out)
 
 
@@ -141,7 +140,7 @@ def stream_session_windows(spark: SparkSession, folder: str, glob: str, work: st
         F.min("ts").alias("min"), F.max("ts").alias("max"), F.count(F.lit(1)).alias("count"),
         F.sum((F.col("page") == "NextSong").cast("long")).alias("sum"))
     out, ck = f"{work}/sessions", f"{work}/checkpoint"
-    _run(sessions.writeStream.outputMode("append").format("parquet").option("path", out), ck)
+    _run(spark, sessions.writeStream.outputMode("append").format("parquet").option("path", out), ck)
     closed = spark.read.schema(sessions.schema).parquet(out).select("userId", "min", "max", "count", "sum")
     state = _open_state(spark, ck, 0)
     if state is not None:
@@ -163,7 +162,7 @@ def stream_hourly_top_songs(spark: SparkSession, folder: str, glob: str, k: int
     counts = plays.groupBy(F.window("event_time", "1 hour").alias("w"), "song", "artist").agg(
         F.count(F.lit(1)).alias("count"), F.min(hour_floor_ms("ts")).alias("min"))
     out, ck = f"{work}/hourly", f"{work}/checkpoint"
-    _run(counts.writeStream.outputMode("append").format("parquet").option("path", out), ck)
+    _run(spark, counts.writeStream.outputMode("append").format("parquet").option("path", out), ck)
     rows = spark.read.schema(counts.schema).parquet(out).select("min", "song", "artist", "count")
     state = _open_state(spark, ck, 0)
     if state is not None:
@@ -197,7 +196,7 @@ def stream_stage_log_lines(spark: SparkSession, folder: str, glob: str, work: st
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
         checked.unpersist()
 
-    _run(lines.writeStream.foreachBatch(stage_batch), f"{work}/checkpoint")
+    _run(spark, lines.writeStream.foreachBatch(stage_batch), f"{work}/checkpoint")
     staged = spark.read.parquet(staged_dir).drop("batch")
     quarantine = spark.read.parquet(quarantine_dir).drop("batch")
     return staged, quarantine
@@ -231,7 +230,7 @@ def stream_user_level_upsert(spark: SparkSession, folder: str, glob: str, work:
                                  ["first_name", "last_name", "gender", "level"], overwrite=["level"])
         wh.rewrite("model", "users", merged)
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
+    _run(spark, latest.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
     return wh.table("model", "users")
 
 
@@ -269,7 +268,7 @@ def stream_late_row_monitor(spark: SparkSession, folder: str, glob: str, latenes
         spark.createDataFrame([(batch_id, new_wm)], mark_schema).write.mode("overwrite").parquet(
             f"{marks}/batch={batch_id}")
 
-    _run(log.writeStream.foreachBatch(monitor), f"{work}/checkpoint")
+    _run(spark, log.writeStream.foreachBatch(monitor), f"{work}/checkpoint")
     return spark.read.parquet(counts).select("batch_id", "src_file", "rows", "late_rows", "watermark")
 
 
