@@ -6,8 +6,8 @@ at most one round. Only scalars (a convergence measure, a rank mass) reach the
 driver between rounds.
 
 * :func:`pagerank` iterates to a fixed point (no rank moving by more than ``tol``).
-* :func:`connected_components` propagates the smallest label along edges, with
-  pointer jumping (a node adopts its label's label), until no label changes.
+* :func:`connected_components` rewires edges into stars around each component's
+  smallest node, until no edge changes.
 """
 
 from __future__ import annotations
@@ -54,32 +54,29 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
     return ranks.select("node", "rank")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``a`` and ``b`` (undirected). Node
-    values must be orderable (here structs of strings, compared field by field).
-    Returns (node, label).
+    values must be orderable. Returns (node, label).
+
+    Edges are rewired until every one leads from a node to the smallest of its component:
+    first each node's larger neighbours move to its smallest neighbour (large star), then
+    its smaller ones do (small star). No step gathers a component or joins on its label.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = (edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-            .where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True))
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # Smallest label among each node's neighbours (and its own).
-        hop = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-               .groupBy("a").agg(F.min("nl").alias("nl")))
-        step = (labels.join(hop, labels["node"] == hop["a"], "left")
-                .select("node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")))
-        # Pointer jumping: adopt the label of the label.
-        jump = step.select(F.col("node").alias("_l"), F.col("label").alias("_ll"))
-        new = (step.join(jump, step["label"] == jump["_l"], "left")
-               .select("node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
-               .join(labels.select("node", F.col("label").alias("old")), "node")
-               .checkpoint(eager=True))
-        changed = new.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new.select("node", "label")
-        if changed == 0:
+    checkpoint_root(nodes.sparkSession)
+    a, b = F.col("a"), F.col("b")
+    links = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
+    before = None
+    while True:
+        both = links.union(links.select(b, a))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        links = both.where(b > a).join(least, "a").select(b.alias("a"), F.col("m").alias("b")).distinct()
+        least = links.groupBy("a").agg(F.min("b").alias("m"))
+        moved = links.join(least, "a").where(b != F.col("m")).select(b.alias("a"), F.col("m").alias("b"))
+        links = moved.union(least.select("a", F.col("m").alias("b"))).distinct().checkpoint()
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
-    return labels
+        before = state
+    return nodes.distinct().join(links, F.col("node") == a, "left").select("node", F.coalesce(b, F.col("node")).alias("label"))
