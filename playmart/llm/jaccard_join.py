@@ -1,28 +1,26 @@
 """Documents linked by the Jaccard similarity of their word n-grams, joined exactly.
 
-1. Each document becomes a set of n-gram hashes. Equal sets are copies; a task sends only
-   one of them on.
-2. Candidates. Two sets of similar size that link differ in at most D n-grams. With the
-   n-grams hashed into more than D groups, some group is the same in both, so documents
-   are brought together by the content of each group. The smallest document that has a
-   group's content leads a block; blocks of one document end here.
-3. Each block indexes its documents as points, the counts of n-grams in each of 64 groups,
-   in an R-tree. Summed coordinate minima bound the overlap with a whole box, then with a
-   point. Pairs that survive, and aren't connected yet, are verified on the sets.
-4. Links and copies give the connected components.
-
-No pair that links is lost, at any size. A block whose sets are too many for a task is
-dealt out in parts, and each two parts meet in a task. Sets are compared by 54-bit hashes.
+1. Each document becomes a set of n-gram hashes, and a point: the counts of its n-grams in
+   each of 128 groups. Equal sets are copies; a task sends only one of them on.
+2. Documents that link share one of their first few n-grams in the order of the hashes, so
+   these bring them together. The smallest document with an n-gram leads a block.
+3. Each block indexes its points in an R-tree. The sum of the coordinate minima bounds the
+   overlap of a document with a whole box of others, then with each of them. Documents
+   without any partner left end here, before their texts are moved.
+4. Pairs that survive, and aren't connected yet, are verified on the sets.
+5. Links and copies give the connected components.
+
+No pair that links is lost, at any size. A block too large for a task is dealt out in
+parts, and each two parts meet in a task. Sets are compared by 54-bit hashes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.tables import stored
@@ -31,10 +29,10 @@ from playmart.operators.graph import connected_components
 
 _BITS = 54
 _MASK = np.uint64((1 << _BITS) - 1)
-_DIMENSIONS = 64
+_DIMENSIONS = 128
 _FANOUT = 32
-#: N-grams that a task holds at once for a block.
-BLOCK_GRAMS = 4_000_000
+#: Points, and n-grams, that a task holds at once for a block.
+BLOCK_POINTS, BLOCK_GRAMS = 40_000, 4_000_000
 
 
 def gram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,72 +45,23 @@ def gram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return value & _MASK, np.searchsorted(value, np.arange(len(first), dtype=np.uint64) << np.uint64(_BITS))
 
 
-def size_classes(percent: int, largest: int) -> list[tuple[int, int, int, int]]:
-    """(smallest, largest set size, groups, spare groups) of each class.
-
-    Sets that link are in one class or in neighbouring ones. The first class links equal
-    sets only and has no groups. Spare groups make up for empty ones, which tell nothing.
-    """
-    low = next(n for n in range(1, 200) if 2 * n * (100 - percent) >= 100 + percent)
-    out = [(0, low - 1, 0, 0)]
-    while out[-1][1] < largest:
-        high = low * 3 // 2
-        differ = 2 * high * (100 - percent) // (100 + percent)
-        best = (2.0, 0)
-        for spare in range(differ + 2):
-            mean = (differ + 1 + spare) * math.exp(-low * percent / 100 / (differ + 1 + spare))
-            empty = 1 - sum(math.exp(-mean + k * math.log(mean) - math.lgamma(k + 1)) for k in range(spare + 1))
-            best = min(best, (empty, spare))
-            if empty < 1e-3:
-                break
-        out.append((low, high, differ + 1 + best[1], best[1]))
-        low = high + 1
-    return out
-
-
-def group_keys(grams: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """48-bit hashes of each set's groups, and the set (row) of each."""
-    counts = np.diff(first)
-    classes = size_classes(percent, int(counts.max(initial=1)) * 2)
-    low, high, groups, spare = (np.array(x) for x in zip(*classes))
-    own = np.searchsorted(high, counts)
-    row_of = np.repeat(np.arange(len(counts)), counts)
-    value, place = mix(grams + np.uint64(1)), mix(grams ^ np.uint64(0x5851F42D4C957F2D)) >> np.uint64(33)
-    keys, rows = [], []
-    for step in (0, 1):  # the own class, and the next for sets that may link with a larger one there
-        kind = np.minimum(own + step, len(high) - 1)
-        sent = (counts > 0) & (groups[kind] > 0) & ((step == 0) | (counts * 100 >= low[kind] * percent))
-        number = np.where(sent, groups[kind], 0)
-        begin = np.r_[0, np.cumsum(number)]
-        used = sent[row_of]
-        row = row_of[used]
-        at = begin[row] + (place[used] % np.maximum(number[row], 1).astype(np.uint64)).astype(np.int64)
-        held = np.bincount(at, minlength=begin[-1])
-        total = np.zeros(begin[-1], np.uint64)
-        for shift in (0, 32):  # halves add up exactly as floats
-            half = (value[used] >> np.uint64(shift)) & np.uint64(0xFFFFFFFF)
-            total += np.bincount(at, half.astype(np.float64), begin[-1]).astype(np.uint64) << np.uint64(shift)
-        row = np.repeat(np.arange(len(counts)), number)
-        name = (kind[row].astype(np.uint64) << np.uint64(40)) + (np.arange(begin[-1]) - begin[row]).astype(np.uint64)
-        full = held > 0
-        keys.append(mix(total + mix(name))[full])
-        rows.append(row[full])
-        empty = np.bincount(row[~full], minlength=len(counts))
-        rare = np.flatnonzero(sent & (empty > spare[kind]))  # may share nothing but empty groups
-        keys.append(mix(kind[rare].astype(np.uint64) + np.uint64(7)))
-        rows.append(rare)
-    return np.concatenate(keys) >> np.uint64(16), np.concatenate(rows)
+def count_points(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Each set's counts by group as bytes; 255 stands for that many or more."""
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    at = row * _DIMENSIONS + (grams % np.uint64(_DIMENSIONS)).astype(np.int64)
+    return np.minimum(np.bincount(at, minlength=(len(first) - 1) * _DIMENSIONS), 255).astype(np.uint8).reshape(-1, _DIMENSIONS)
 
 
 class CountTree:
     """R-tree over group counts: boxes hold `_FANOUT` points or boxes each.
 
     An overlap with any set in a box is at most the sum of the coordinate minima of the
-    query and the box's upper corner, so lower corners aren't needed.
+    query and the box's upper corner, so lower corners aren't needed. Points come in the
+    order in which boxes are to take them.
     """
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray) -> None:
-        self.levels = [(points, sizes, sizes)]
+        self.levels = [(np.where(points == 255, 1 << 24, points.astype(np.int32)), sizes, sizes)]
         while len(self.levels[-1][0]) > _FANOUT:
             corner, least, most = self.levels[-1]
             at = np.arange(0, len(corner), _FANOUT)
@@ -132,6 +81,29 @@ class CountTree:
         return found
 
 
+def _tree(points: np.ndarray, sizes: np.ndarray) -> tuple[CountTree, np.ndarray]:
+    """A tree over points in an order of similar sizes and counts, and that order."""
+    order = np.lexsort((*points.T[:4], sizes))
+    return CountTree(points[order], sizes[order]), order
+
+
+def with_partner(points: np.ndarray, sizes: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets of a block may link with another one, by their points.
+
+    If the sets are of two parts, only pairs across them count.
+    """
+    tree, order = _tree(points, sizes)
+    corners, part = tree.levels[0][0], part[order]
+    across, found = part.min() != part.max(), np.zeros(len(order), bool)
+    for place in range(len(order)):
+        near = tree.near(corners[place], tree.levels[0][1][place], percent)
+        near = near[part[near] != part[place]] if across else near[near != place]
+        found[place] = len(near) > 0
+    out = np.empty_like(found)
+    out[order] = found
+    return out
+
+
 def connect(grams: np.ndarray, first: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the first set of its component, by links between all sets of a block.
 
@@ -139,14 +111,11 @@ def connect(grams: np.ndarray, first: np.ndarray, part: np.ndarray, percent: int
     """
     sizes = np.diff(first)
     known, gram = np.unique(grams, return_inverse=True)
-    count = len(sizes)
-    points = np.bincount(np.repeat(np.arange(count), sizes) * _DIMENSIONS + (grams % np.uint64(_DIMENSIONS)).astype(np.int64), minlength=count * _DIMENSIONS).reshape(count, _DIMENSIONS)
-    order = np.lexsort((*points.T[:4], sizes))
-    tree = CountTree(points[order], sizes[order])
-    label, held = np.arange(count), np.zeros(len(known), bool)
+    tree, order = _tree(count_points(grams, first), sizes)
+    label, held = np.arange(len(sizes)), np.zeros(len(known), bool)
     across = part.min() != part.max()
     for place, a in enumerate(order):
-        found = tree.near(points[a], sizes[a], percent)
+        found = tree.near(tree.levels[0][0][place], sizes[a], percent)
         b = order[found[found > place]]
         b = b[label[b] != label[a]]
         if across:
@@ -166,6 +135,16 @@ def connect(grams: np.ndarray, first: np.ndarray, part: np.ndarray, percent: int
     return label
 
 
+def _dealt(members: DataFrame, weight: Column, most: int) -> DataFrame:
+    """Members with `part`, `low` and `high`: those of a block (leader, low, high) weigh
+    about `most` together, and each two members of a leader are in one block."""
+    parts = members.groupBy("leader").agg(F.ceil(F.sum(weight) * 2 / most).cast("int").alias("parts"))
+    parts = parts.withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")))
+    dealt = members.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other")
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs`.
 
@@ -179,27 +158,28 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            grams, first = gram_sets(batch.column("text"), size)
-            sums = [np.r_[np.uint64(0), np.cumsum(mix(grams + np.uint64(k)))] for k in (1, 2)]
-            a, b = ((x[first[1:]] - x[first[:-1]]).astype(np.int64) for x in sums)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(first)), pa.array(a), pa.array(b)], ["doc_id", "n", "a", "b"])
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = np.zeros(0, np.uint64)
         for batch in slices(batches, "text"):
             grams, first = gram_sets(batch.column("text"), size)
-            total = np.r_[np.uint64(0), np.cumsum(mix(grams + np.uint64(1)))]
-            total = total[first[1:]] - total[first[:-1]]
-            new = np.zeros(len(total), bool)
-            new[np.unique(total, return_index=True)[1]] = True
-            new &= ~np.isin(total, sent)  # of equal sets, a task sends one
-            sent = np.concatenate([sent, total[new]])
-            key, row = group_keys(grams, first, percent)
-            used = new[row]
-            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for k in range(0, int(used.sum()), 200_000):
-                yield pa.RecordBatch.from_arrays([pa.array(key[used][k : k + 200_000].astype(np.int64)), pa.array(ids[row[used][k : k + 200_000]])], ["key", "doc_id"])
+            counts = np.diff(first)
+            sums = [np.r_[np.uint64(0), np.cumsum(mix(grams + np.uint64(k)))] for k in (1, 2)]
+            a, b = (x[first[1:]] - x[first[:-1]] for x in sums)
+            new = np.zeros(len(a), bool)
+            new[np.unique(a, return_index=True)[1]] = True
+            new &= (counts > 0) & ~np.isin(a, sent)  # of equal sets, a task sends one
+            sent = np.concatenate([sent, a[new]])
+            lead = np.where(new, counts + percent * counts // -100 + 1, 0)
+            ends = np.r_[0, np.cumsum(lead)]
+            keys = grams[np.repeat(first[:-1] - ends[:-1], lead) + np.arange(ends[-1])].astype(np.int64)
+            points = count_points(grams, first)
+            held = pa.Array.from_buffers(pa.binary(), len(a), [None, pa.py_buffer(np.arange(len(a) + 1, dtype=np.int32) * _DIMENSIONS), pa.py_buffer(points)])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(a.astype(np.int64)), pa.array(b.astype(np.int64)), held, lists], ["doc_id", "n", "a", "b", "point", "keys"])
+
+    def survivors(rows: pa.Table) -> pa.Table:
+        points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.uint8).reshape(-1, _DIMENSIONS)
+        found = with_partner(points, rows["n"].to_numpy(), rows["part"].to_numpy(), percent)
+        return rows.select(["leader", "doc_id", "n"]).filter(pa.array(found))
 
     def links(rows: pa.Table) -> pa.Table:
         ids, parts, found = rows["doc_id"].to_numpy(), rows["part"].to_numpy(), []
@@ -211,18 +191,16 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
         other = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": ids[other], "b": ids[label[other]]})
 
-    profiles = stored(docs.mapInArrow(profile, "doc_id long, n long, a long, b long"), "profiles")
-    named = docs.where("text is not null and doc_id is not null")
-    sent = named.mapInArrow(keys, "key long, doc_id long")
+    profiles = stored(docs.mapInArrow(profile, "doc_id long, n long, a long, b long, point binary, keys array<long>"), "profiles")
+    sent = profiles.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
     leaders = sent.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
     members = stored(sent.join(leaders, "key").select("leader", "doc_id").distinct(), "members")
-    sizes = profiles.groupBy("doc_id").agg(F.sum("n").alias("n"))
-    parts = members.join(sizes, "doc_id").groupBy("leader").agg(F.ceil(F.sum("n") * 2 / BLOCK_GRAMS).cast("int").alias("parts"))
-    parts = parts.withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")))
-    dealt = members.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = dealt.select("doc_id", "leader", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    found = stored(named.join(blocks, "doc_id").groupBy("leader", "low", "high").applyInArrow(links, "a long, b long").distinct(), "links")
+    points = profiles.where("size(keys) > 0").select("doc_id", "n", "point")
+    blocks = _dealt(members, F.lit(1), BLOCK_POINTS).join(points, "doc_id")
+    near = stored(blocks.groupBy("leader", "low", "high").applyInArrow(survivors, "leader long, doc_id long, n long").distinct(), "survivors")
+    blocks = _dealt(near, F.col("n"), BLOCK_GRAMS).select("leader", "doc_id", "part", "low", "high")
+    texts = docs.where("text is not null").join(blocks, "doc_id")
+    found = stored(texts.groupBy("leader", "low", "high").applyInArrow(links, "a long, b long").distinct(), "links")
 
     copies = profiles.where("n > 0").groupBy("n", "a", "b").agg(F.min("doc_id").alias("first"))
     firsts = stored(profiles.join(copies, ["n", "a", "b"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "firsts")
