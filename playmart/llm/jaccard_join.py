@@ -5,9 +5,10 @@
 2. Documents that link share one of their first few n-grams in the order of the hashes, so
    these bring them together. The smallest document with an n-gram leads a block.
 3. Each block indexes its points in an R-tree. The sum of the coordinate minima bounds the
-   overlap of a document with a whole box of others, then with each of them. Documents
+   overlap of a box with a whole box of others, then of each two documents. Documents
    without any partner left end here, before their texts are moved.
-4. Pairs that survive, and aren't connected yet, are verified on the sets.
+4. Those that pairs left connect come together once, and pairs that survive, and aren't
+   linked through others yet, are verified on the sets.
 5. Links and copies give the connected components.
 
 No pair that links is lost, at any size. A block too large for a task is dealt out in
@@ -53,88 +54,106 @@ def count_points(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 class CountTree:
-    """R-tree over group counts: boxes hold `_FANOUT` points or boxes each.
+    """R-tree over group counts: a box holds `_FANOUT` points, or boxes, of similar sizes.
 
-    An overlap with any set in a box is at most the sum of the coordinate minima of the
-    query and the box's upper corner, so lower corners aren't needed. Points come in the
-    order in which boxes are to take them.
+    An overlap with any set in a box is at most the sum of the minima of its upper corner
+    and the other's, so lower corners aren't needed. `order` gives each point's set.
     """
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray) -> None:
-        self.levels = [(np.where(points == 255, 1 << 24, points.astype(np.int32)), sizes, sizes)]
-        while len(self.levels[-1][0]) > _FANOUT:
+        self.order = np.lexsort((*points.T[:4], sizes))
+        points, sizes = points[self.order], sizes[self.order]
+        self.levels = [(np.where(points == 255, np.int16(16_000), points.astype(np.int16)), sizes, sizes)]
+        while len(self.levels[-1][0]) > 1:
             corner, least, most = self.levels[-1]
             at = np.arange(0, len(corner), _FANOUT)
             self.levels.append((np.maximum.reduceat(corner, at), np.minimum.reduceat(least, at), np.maximum.reduceat(most, at)))
 
-    def near(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
-        """Points whose overlap may reach the similarity."""
-        found = np.arange(len(self.levels[-1][0]))
-        for depth in range(len(self.levels) - 1, -1, -1):
-            corner, least, most = self.levels[depth]
-            found = found[(least[found] * percent <= size * 100) & (most[found] * 100 >= size * percent)]
-            bound = np.minimum(corner[found], point).sum(1)
-            found = found[bound * (100 + percent) >= percent * (size + least[found])]
-            if depth:
-                found = (found[:, None] * _FANOUT + np.arange(_FANOUT)).ravel()
-                found = found[found < len(self.levels[depth - 1][0])]
-        return found
-
-
-def _tree(points: np.ndarray, sizes: np.ndarray) -> tuple[CountTree, np.ndarray]:
-    """A tree over points in an order of similar sizes and counts, and that order."""
-    order = np.lexsort((*points.T[:4], sizes))
-    return CountTree(points[order], sizes[order]), order
-
-
-def with_partner(points: np.ndarray, sizes: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets of a block may link with another one, by their points.
-
-    If the sets are of two parts, only pairs across them count.
-    """
-    tree, order = _tree(points, sizes)
-    corners, part = tree.levels[0][0], part[order]
-    across, found = part.min() != part.max(), np.zeros(len(order), bool)
-    for place in range(len(order)):
-        near = tree.near(corners[place], tree.levels[0][1][place], percent)
-        near = near[part[near] != part[place]] if across else near[near != place]
-        found[place] = len(near) > 0
-    out = np.empty_like(found)
-    out[order] = found
-    return out
+    def _near(self, box: int, percent: int) -> np.ndarray:
+        """Points, from this box of points on, in boxes that may hold a partner of its own."""
+        corner, least, most = (x[box] for x in self.levels[1])
+        found = np.zeros(1, np.int64)
+        for depth in range(len(self.levels) - 1, 0, -1):
+            corners, lower, upper = self.levels[depth]
+            found = found[(lower[found] * percent <= most * 100) & (upper[found] * 100 >= least * percent)]
+            bound = np.minimum(corners[found], corner).sum(1, dtype=np.int64)
+            found = found[bound * (100 + percent) >= percent * (least + lower[found])]
+            found = (found[:, None] * _FANOUT + np.arange(_FANOUT)).ravel()
+            found = found[found < len(self.levels[depth - 1][0])]
+        return found[found >= box * _FANOUT]
+
+    def pairs(self, percent: int, part: np.ndarray, label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Sets a and b of pairs whose overlap may reach the similarity.
+
+        If the sets are of two parts, only pairs across them come. Pairs with one label
+        are left out; the caller may change labels between steps.
+        """
+        points, sizes, _ = self.levels[0]
+        across = part.min() != part.max()
+        for box in range(-(-len(sizes) // _FANOUT) if len(sizes) > 1 else 0):
+            own = np.arange(box * _FANOUT, min((box + 1) * _FANOUT, len(sizes)))
+            near = self._near(box, percent)
+            for k in range(0, len(near), 256):
+                other = near[k : k + 256]
+                names = label[self.order[own]]
+                if (names == names[0]).all():
+                    other = other[label[self.order[other]] != names[0]]
+                bound = np.minimum(points[own][:, None], points[other]).sum(2, dtype=np.int32)
+                fits = (bound * (100 + percent) >= percent * (sizes[own][:, None] + sizes[other])) & (other > own[:, None])
+                a, b = np.nonzero(fits)
+                a, b = self.order[own[a]], self.order[other[b]]
+                new = label[a] != label[b]
+                if across:
+                    new &= part[a] != part[b]
+                if new.any():
+                    yield a[new], b[new]
+
+
+def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give the sets of each pair, and all that share their labels, one label."""
+    while True:
+        x, y = label[a], label[b]
+        if not (x != y).any():
+            return
+        root = np.arange(len(label))
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        label[:] = root[label]
+
+
+def candidates(points: np.ndarray, sizes: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
+    """For each set of a block, a set of the group that links may lead to, by their points."""
+    label = np.arange(len(sizes))
+    for a, b in CountTree(points, sizes).pairs(percent, part, label):
+        _merge(label, a, b)
+    return label
 
 
 def connect(grams: np.ndarray, first: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
-    """For each set, the first set of its component, by links between all sets of a block.
-
-    If the sets are of two parts, only pairs across them count.
-    """
+    """For each set of a block, a set of the group that links lead to, verified."""
     sizes = np.diff(first)
     known, gram = np.unique(grams, return_inverse=True)
-    tree, order = _tree(count_points(grams, first), sizes)
     label, held = np.arange(len(sizes)), np.zeros(len(known), bool)
-    across = part.min() != part.max()
-    for place, a in enumerate(order):
-        found = tree.near(tree.levels[0][0][place], sizes[a], percent)
-        b = order[found[found > place]]
-        b = b[label[b] != label[a]]
-        if across:
-            b = b[part[b] != part[a]]
-        if not len(b):
-            continue
-        own = gram[first[a] : first[a + 1]]
-        held[own] = True
-        ends = np.cumsum(sizes[b])
-        at = np.repeat(first[b] - (ends - sizes[b]), sizes[b]) + np.arange(ends[-1])
-        both = np.add.reduceat(held[gram[at]].astype(np.int64), ends - sizes[b])
-        held[own] = False
-        linked = b[both * 100 >= percent * (sizes[a] + sizes[b] - both)]
-        if len(linked):
-            joined = np.unique(label[np.r_[a, linked]])
-            label[np.isin(label, joined)] = joined[0]
+    for left, right in CountTree(count_points(grams, first), sizes).pairs(percent, part, label):
+        for a in np.unique(left):
+            b = right[left == a]
+            b = b[label[b] != label[a]]
+            if not len(b):
+                continue
+            own = gram[first[a] : first[a + 1]]
+            held[own] = True
+            ends = np.cumsum(sizes[b])
+            at = np.repeat(first[b] - (ends - sizes[b]), sizes[b]) + np.arange(ends[-1])
+            both = np.add.reduceat(held[gram[at]].astype(np.int64), ends - sizes[b])
+            held[own] = False
+            linked = b[both * 100 >= percent * (sizes[a] + sizes[b] - both)]
+            _merge(label, np.full(len(linked), a), linked)
     return label
 
 
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
+
+
 def _dealt(members: DataFrame, weight: Column, most: int) -> DataFrame:
     """Members with `part`, `low` and `high`: those of a block (leader, low, high) weigh
     about `most` together, and each two members of a leader are in one block."""
@@ -176,20 +195,21 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(a.astype(np.int64)), pa.array(b.astype(np.int64)), held, lists], ["doc_id", "n", "a", "b", "point", "keys"])
 
+    def edges_of(rows: pa.Table, label: np.ndarray) -> pa.Table:
+        ids, other = rows["doc_id"].to_numpy(), np.flatnonzero(label != np.arange(len(label)))
+        return pa.table({"a": ids[other], "b": ids[label[other]]})
+
     def survivors(rows: pa.Table) -> pa.Table:
         points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.uint8).reshape(-1, _DIMENSIONS)
-        found = with_partner(points, rows["n"].to_numpy(), rows["part"].to_numpy(), percent)
-        return rows.select(["leader", "doc_id", "n"]).filter(pa.array(found))
+        return edges_of(rows, candidates(points, rows["n"].to_numpy(), rows["part"].to_numpy(), percent))
 
     def links(rows: pa.Table) -> pa.Table:
-        ids, parts, found = rows["doc_id"].to_numpy(), rows["part"].to_numpy(), []
-        for k in range(0, len(ids), 1000):
+        found = []
+        for k in range(0, len(rows), 1000):
             grams, first = gram_sets(rows["text"].slice(k, 1000).combine_chunks(), size)
             found.append((grams, np.diff(first)))
         grams, sizes = (np.concatenate(x) for x in zip(*found))
-        label = connect(grams, np.r_[0, np.cumsum(sizes)], parts, percent)
-        other = np.flatnonzero(label != np.arange(len(label)))
-        return pa.table({"a": ids[other], "b": ids[label[other]]})
+        return edges_of(rows, connect(grams, np.r_[0, np.cumsum(sizes)], rows["part"].to_numpy(), percent))
 
     profiles = stored(docs.mapInArrow(profile, "doc_id long, n long, a long, b long, point binary, keys array<long>"), "profiles")
     sent = profiles.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
@@ -197,8 +217,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     members = stored(sent.join(leaders, "key").select("leader", "doc_id").distinct(), "members")
     points = profiles.where("size(keys) > 0").select("doc_id", "n", "point")
     blocks = _dealt(members, F.lit(1), BLOCK_POINTS).join(points, "doc_id")
-    near = stored(blocks.groupBy("leader", "low", "high").applyInArrow(survivors, "leader long, doc_id long, n long").distinct(), "survivors")
-    blocks = _dealt(near, F.col("n"), BLOCK_GRAMS).select("leader", "doc_id", "part", "low", "high")
+    near = stored(blocks.groupBy("leader", "low", "high").applyInArrow(survivors, "a long, b long").distinct(), "survivors")
+    groups = connected_components(_ends(near), near).select(F.col("label").alias("leader"), F.col("node").alias("doc_id"))
+    blocks = _dealt(groups.join(points.groupBy("doc_id").agg(F.max("n").alias("n")), "doc_id"), F.col("n"), BLOCK_GRAMS).select("leader", "doc_id", "part", "low", "high")
     texts = docs.where("text is not null").join(blocks, "doc_id")
     found = stored(texts.groupBy("leader", "low", "high").applyInArrow(links, "a long, b long").distinct(), "links")
 
@@ -206,6 +227,5 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     firsts = stored(profiles.join(copies, ["n", "a", "b"], "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "firsts")
     same = firsts.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b")).join(found.select("a").union(found.select("b")).distinct(), "a", "left_semi")
     edges = found.union(same)
-    ends = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
-    labels = connected_components(ends, edges).select(F.col("node").alias("first"), "label")
+    labels = connected_components(_ends(edges), edges).select(F.col("node").alias("first"), "label")
     return firsts.join(labels, "first", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("label", "first").alias("component_id"))
