@@ -21,10 +21,10 @@ from playmart.llm.encoding import encoder
 from playmart.llm.words import mix, slices
 
 _FIRST_RULE = 1 << 16  # ids of the vocabulary lie below
-_SLOTS = 20
+_SLOTS = 18
 
 
-def compress(symbols: np.ndarray, first: np.ndarray, rounds: int = 8, least: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(symbols: np.ndarray, first: np.ndarray, rounds: int = 5, least: int = 10) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols left, each document's range of them, and the rules' pairs (two columns).
 
     A round counts all pairs within documents and replaces those found `least` times or
