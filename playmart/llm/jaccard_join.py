@@ -33,7 +33,7 @@ _MASK = np.uint64((1 << _BITS) - 1)
 _DIMENSIONS = 128
 _FANOUT = 32
 #: Points, and n-grams, that a task holds at once for a block.
-BLOCK_POINTS, BLOCK_GRAMS = 40_000, 4_000_000
+BLOCK_POINTS, BLOCK_GRAMS = 40_000, 2_000_000
 
 
 def gram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

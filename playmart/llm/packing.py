@@ -98,18 +98,19 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """All rows of `pieces` with `sequence_id` and `offset`, added or replaced.
 
     `pieces` has a column `length`, from 1 to `capacity`, and may have any others but
-    `_rank`. The pieces of a sequence fill it from offset 0 without gaps, and together
+    `_row`; only lengths are sorted, the rest joins them in their places. The pieces of a sequence fill it from offset 0 without gaps, and together
     are at most `capacity` long.
     """
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    pieces = stored(pieces.select(*columns), "pieces")
+    pieces = stored(pieces.select(*columns).withColumn("_row", F.monotonically_increasing_id()), "pieces")
     lengths = {row.length: row["count"] for row in pieces.groupBy("length").count().collect()}  # capacity rows at most
     before, longer = {}, 0
     for length in sorted(lengths, reverse=True):
         before[length], longer = longer, longer + lengths[length]
     runs = [(n, before[n] + a + 1, before[n] + b + 1, s, each, at) for n, a, b, s, each, at in best_fit_runs(lengths, capacity)]
     places = pieces.sparkSession.createDataFrame(runs, "run_length long, first long, until long, sequence long, each long, at long")
-    ranked = number_rows(pieces, [F.col("length").desc(), *[F.col(c) for c in columns if c != "length"]], "_rank")
-    placed = ranked.join(F.broadcast(places), (F.col("length") == F.col("run_length")) & (F.col("_rank") >= F.col("first")) & (F.col("_rank") < F.col("until")))
-    rank = F.col("_rank") - F.col("first")
-    return placed.select(*columns, (F.col("sequence") + F.floor(rank / F.col("each"))).cast("long").alias("sequence_id"), (F.col("at") + rank % F.col("each") * F.col("length")).cast("long").alias("offset"))
+    ranked = number_rows(pieces.select("_row", "length"), [F.col("length").desc(), F.col("_row")], "rank")
+    placed = ranked.join(F.broadcast(places), (F.col("length") == F.col("run_length")) & (F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("until")))
+    rank = F.col("rank") - F.col("first")
+    placed = placed.select("_row", (F.col("sequence") + F.floor(rank / F.col("each"))).cast("long").alias("sequence_id"), (F.col("at") + rank % F.col("each") * F.col("length")).cast("long").alias("offset"))
+    return pieces.join(placed, "_row").select(*columns, "sequence_id", "offset")

@@ -93,7 +93,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray, lower
     return Words(data, start, end, mix((sums[end] - sums[start]) * inverse[start]), np.searchsorted(start, offsets))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 2_000_000, most_rows: int = 1000) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 1_000_000, most_rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that a slice holds at most `most_bytes` of text, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
