@@ -205,8 +205,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
 
     def links(rows: pa.Table) -> pa.Table:
         found = []
-        for k in range(0, len(rows), 1000):
-            grams, first = gram_sets(rows["text"].slice(k, 1000).combine_chunks(), size)
+        for batch in slices(iter(rows.select(["text"]).to_batches()), "text"):
+            grams, first = gram_sets(batch.column("text"), size)
             found.append((grams, np.diff(first)))
         grams, sizes = (np.concatenate(x) for x in zip(*found))
         return edges_of(rows, connect(grams, np.r_[0, np.cumsum(sizes)], rows["part"].to_numpy(), percent))
