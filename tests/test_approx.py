@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import data_dir, duck
+from playmart_testing import data_dir, duck
 from playmart.plans import approx
 
 SCALES = ["sf0.01", "odd"]

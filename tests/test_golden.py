@@ -11,7 +11,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from playmart_testing import rows_of
 from playmart import schemas
 from playmart.plans import loads, reports
 from playmart.session import new_work_dir

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from conftest import data_dir, duck
+from playmart_testing import data_dir, duck
 from playmart.plans import flow
 
 TRANSITIONS = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck, rows_of
+from playmart_testing import assert_same_rows, data_dir, duck, rows_of
 from playmart import schemas
 from playmart.plans import layout, loads, ml, model
 from playmart.plans.star import staged_events, staged_songs

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, rows_of
+from playmart_testing import assert_same_rows, data_dir, rows_of
 from playmart.plans import activity, approx, audience, flow, quality, reports
 from playmart.plans import loads, model
 from playmart.plans.star import staged_events, staged_songs

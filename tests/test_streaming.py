@@ -13,7 +13,7 @@ import tempfile
 import pandas as pd
 import pytest
 
-from conftest import assert_same_rows, data_dir, rows_of
+from playmart_testing import assert_same_rows, data_dir, rows_of
 from playmart import schemas
 from playmart.plans import activity, loads, staging
 from playmart.sources import tables
