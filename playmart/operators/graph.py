@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from playmart.session import checkpoint_root
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """PageRank over weighted directed edges (src, dst, w); nodes are every src and dst.
 
     rank(v) = (1-d)/N + d * (sum over a of rank(a) * w(a,v) / out(a) + dangling / N),
@@ -37,7 +37,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_ro
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint(eager=True)
     dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    while True:
         contrib = (ranks.select(F.col("node").alias("src"), "rank").join(norm, "src")
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling_mass / n

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.ranking import top_k
 from playmart.plans.activity import known_user
+from playmart.session import checkpoint_root
 from playmart.sources import tables
 
 
@@ -45,6 +46,7 @@ def pair_counts(user_artists: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def artist_coplay_pairs(play_log: DataFrame, k: int = 100, start: int = 64) -> DataFrame:
+    checkpoint_root(play_log.sparkSession)
     ua = listener_artists(play_log).checkpoint(eager=True)
     audience = ua.groupBy("artist").agg(F.count(F.lit(1)).alias("audience")).checkpoint(eager=True)
     total = audience.count()

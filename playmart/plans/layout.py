@@ -86,7 +86,7 @@ def compact_staging(wh: Warehouse) -> DataFrame:
     kept = f"{wh.root.rstrip('/')}/staging/events_copies"
     compacted.write.mode("overwrite").parquet(kept)
     result = wh.spark.read.parquet(kept)
-    result.select(*cols).write.mode("overwrite").parquet(wh.path("staging", "events"))
+    wh.rewrite("staging", "events", result)
     return result
 
 

@@ -189,16 +189,9 @@ def run_batches(spark: SparkSession, batches: list[tuple[DataFrame | None, DataF
 
 def split_batches(play_log: DataFrame | None, song_records: DataFrame | None, first_events: Column | None,
                   first_songs: Column | None) -> list[tuple[DataFrame | None, DataFrame | None]]:
-    """Two staging batches: the rows matching the ``first_*`` predicates, then all the others."""
-    def part(df, cond, first):
-        if df is None:
-            return None
-        keep = cond if first else ~cond
-        return df.where(keep)
-    events = [None, None] if play_log is None else [conform_play_log(part(play_log, first_events, True)),
-                                                     conform_play_log(part(play_log, first_events, False))]
-    songs = [None, None] if song_records is None else [conform_song_records(part(song_records, first_songs, True)),
-                                                        conform_song_records(part(song_records, first_songs, False))]
+    """Two staging batches: the rows matching the ``first_*`` predicates, then all rows."""
+    events = [None, None] if play_log is None else [conform_play_log(x) for x in (play_log.where(first_events), play_log)]
+    songs = [None, None] if song_records is None else [conform_song_records(x) for x in (song_records.where(first_songs), song_records)]
     return list(zip(events, songs))
 
 

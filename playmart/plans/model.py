@@ -117,7 +117,8 @@ def number_songplays(rows: DataFrame, start_id: int = 0) -> DataFrame:
 
     Ids follow the fact columns in ascending order (NULLs last); they come from range
     partitions over that order with per-range offsets, so no task sorts more than its
-    range, however the rows crowd into one second or one user.
+    range, however the rows crowd into one second or one user. The sort is worth its cost:
+    a load that is repeated gives each play the id it had, on any number of executors.
     """
     checked = check_required(rows, FACT_ROW, "model.songplays")
     numbered = number_rows(checked, fact_order(), "_pos")

@@ -123,7 +123,7 @@ def bad_type_flag(c: Column, source: T.DataType, target: T.DataType) -> Column:
                           F.lit(False))
     if isinstance(target, T.DoubleType) and isinstance(source, T.StringType):
         text = F.nullif(c, F.lit(""))
-        return F.coalesce(text.isNotNull() & text.try_cast("double").isNull(), F.lit(False))
+        return F.coalesce(text.isNotNull() & (text.try_cast("double").isNull() | text.rlike("[dDfF]$")), F.lit(False))
     return F.lit(False)
 
 

@@ -48,16 +48,7 @@ def read_landing_files(spark: SparkSession, uri: str, glob: str | None = None) -
 
 
 def is_blank_line() -> Column:
-    return F.trim(F.col("text")) == F.lit("")
-
-
-def single_object(text: Column) -> Column:
-    """True when the text, outside string literals, is exactly one (possibly nested) object."""
-    no_strings = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*"', '""')
-    folded = no_strings
-    for _ in range(3):
-        folded = F.regexp_replace(folded, r"\{[^{}]*\}", "O")
-    return F.trim(folded) == F.lit("O")
+    return F.trim(F.col("text"), F.lit(" \t\n\x0b\f\r")) == F.lit("")
 
 
 def parse_lines(lines: DataFrame, schema: T.StructType, paths: dict[str, str] | None = None,
@@ -65,22 +56,24 @@ def parse_lines(lines: DataFrame, schema: T.StructType, paths: dict[str, str] |
     """Non-blank lines with ``_malformed``, ``_f`` (one string per staging column) and,
     if asked, ``reason`` (see :func:`first_problem`).
 
+    A good line holds exactly one JSON object, so it is read as an array of one element.
     Parsing and every value extraction happen inside one lambda over the parsed variant,
     so the JSON is parsed once per line even where the optimizer copies the expression
     (for instance into a filter on ``reason`` pushed below this projection).
     """
     paths = paths or default_paths(schema)
-    text = F.col("text")
 
-    def build(v: Column) -> Column:
-        malformed = v.isNull() | ~single_object(text)
+    def build(line: Column) -> Column:
+        v = F.try_variant_get(line, "$[0]", "variant")
+        objects = F.try_variant_get(line, "$", "array<map<string,variant>>")
+        malformed = F.coalesce((F.size(objects) != 1) | objects[0].isNull(), F.lit(True))
         values = {f.name: F.try_variant_get(v, paths[f.name], "string") for f in schema.fields}
         parts = [malformed.alias("_malformed"), F.struct(*[c.alias(n) for n, c in values.items()]).alias("_f")]
         if with_reason:
             parts.append(first_problem(malformed, values, schema).alias("reason"))
         return F.struct(*parts)
 
-    parsed = F.transform(F.array(F.expr("try_parse_json(text)")), build)[0]
+    parsed = F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit("]")))), build)[0]
     out = lines.where(~is_blank_line()).withColumn("_p", parsed)
     cols = ["_malformed", "_f"] + (["reason"] if with_reason else [])
     return out.select(*lines.columns, *[F.col("_p")[c].alias(c) for c in cols])

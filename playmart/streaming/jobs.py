@@ -89,9 +89,13 @@ def _open_state(spark: SparkSession, checkpoint: str, operator_id: int) -> DataF
 
 def stream_plays_per_hour(spark: SparkSession, folder: str, glob: str, work: str | None = None,
                           files_per_trigger: int | None = None) -> DataFrame:
-    """Running plays per hour of day; the sink holds the complete, current counts."""
+    """Running plays per hour of day; the sink holds the complete, current counts.
+
+    A play counts once, however late or often it comes, so its key stays in the state.
+    """
     work = work or new_work_dir(spark, "stream-plays-per-hour")
-    counts = (distinct_plays_stream(table_stream(spark, folder, glob, files_per_trigger))
+    log = table_stream(spark, folder, glob, files_per_trigger)
+    counts = (log.where((F.col("page") == "NextSong") & F.col("ts").isNotNull()).dropDuplicates(schemas.PLAY_KEY)
               .groupBy(hour_of_day("ts").alias("hour")).agg(F.count(F.lit(1)).alias("plays")))
     out = f"{work}/plays_per_hour"
 

@@ -52,16 +52,35 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    written: dict[tuple[str, str], list[str]] = field(default_factory=dict, init=False, repr=False)
     names: dict[str, str] = field(default_factory=lambda: {"staging": "staging", "model": "model"})
 
-    def path(self, namespace: str, table: str) -> str:
+    def folder(self, namespace: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{self.names[namespace]}/{table}"
 
+    def path(self, namespace: str, table: str) -> str:
+        """The folder of the table's current version, which its pointer file names."""
+        folder = self.folder(namespace, table)
+        fs, pointer = _fs_path(self.spark, f"{folder}/_current")
+        if not fs.exists(pointer):
+            return f"{folder}/first"
+        stream = fs.open(pointer)
+        try:
+            return f"{folder}/{stream.readUTF()}"
+        finally:
+            stream.close()
+
     def schema(self, namespace: str, table: str) -> T.StructType:
         return NAMESPACES[namespace][table]
 
     def exists(self, namespace: str, table: str) -> bool:
-        return path_exists(self.spark, self.path(namespace, table) + "/_SUCCESS")
+        """Whether the table was written; one whose files lack their mark is an error."""
+        path = self.path(namespace, table)
+        if not path_exists(self.spark, path):
+            return False
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            raise RuntimeError(f"table {namespace}.{table} is incomplete: {path} has no _SUCCESS")
+        return True
 
     def table(self, namespace: str, table: str) -> DataFrame:
         """The table's rows; a table never written reads as empty (no job is run for it)."""
@@ -82,8 +101,7 @@ class Warehouse:
     def reset_tables(self, tables: list[tuple[str, str]] | None = None) -> None:
         """Drop and recreate tables (all seven by default) for a full refresh."""
         for ns, t in tables or self.all_tables():
-            empty = self.spark.createDataFrame([], self.schema(ns, t))
-            empty.write.mode("overwrite").parquet(self.path(ns, t))
+            self.rewrite(ns, t, self.spark.createDataFrame([], self.schema(ns, t)))
 
     @staticmethod
     def all_tables() -> list[tuple[str, str]]:
@@ -100,13 +118,27 @@ class Warehouse:
         out.write.mode("append").parquet(self.path(namespace, table))
 
     def rewrite(self, namespace: str, table: str, df: DataFrame) -> None:
-        """Replace a table by rows that may be computed from the table itself."""
+        """Replace a table by rows that may be computed from the table itself.
+
+        They go to a new version's folder; then one rename switches the pointer. A write
+        that fails leaves the table as it was. The version before stays for its readers.
+        """
         cols = schemas.column_names(self.schema(namespace, table))
-        side = f"{self.root.rstrip('/')}/_side/{table}-{uuid.uuid4().hex[:12]}"
-        df.select(*cols).write.mode("overwrite").parquet(side)
-        staged = self.spark.read.schema(self.schema(namespace, table)).parquet(side)
-        staged.write.mode("overwrite").parquet(self.path(namespace, table))
-        remove_own_path(self.spark, side)
+        folder, version = self.folder(namespace, table), uuid.uuid4().hex[:12]
+        df.select(*cols).write.parquet(f"{folder}/{version}")
+        fs, draft = _fs_path(self.spark, f"{folder}/_next-{version}")
+        stream = fs.create(draft, True)
+        stream.writeUTF(version)
+        stream.close()
+        _, pointer = _fs_path(self.spark, f"{folder}/_current")
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(draft.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration()).rename(draft, pointer, options)
+        self.written.setdefault((namespace, table), []).append(f"{folder}/{version}")
+        for old in self.written[namespace, table][:-2]:
+            remove_own_path(self.spark, old)
+        del self.written[namespace, table][:-2]
 
     def max_value(self, namespace: str, table: str, column: str) -> int:
         """Largest value of a numeric column, 0 for an empty table (a single scalar)."""
