@@ -88,7 +88,7 @@ def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_layout_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact range-partitioned and sorted on start_time; read it back."""
     wh = fresh_warehouse(spark, "layout")
-    path = wh.path("model", "songplays")
+    path = f"{wh.folder('model', 'songplays')}/sorted"
     write_layout(surrogate_key(spark, data_dir), path, sort_by=["start_time"])
     return spark.read.parquet(path)
 

@@ -37,8 +37,8 @@ def write_fact_layout(wh: Warehouse, facts: DataFrame, songs: DataFrame, buckets
     n = _buckets(spark, buckets)
     tag = uuid.uuid4().hex[:10]
     fact_name, songs_name = f"songplays_{tag}", f"songs_{tag}"
-    write_bucketed(facts, fact_name, wh.path("model", "songplays"), "song_id", n, sort_by=["start_time"])
-    write_bucketed(songs, songs_name, wh.path("model", "songs"), "song_id", n, sort_by=["song_id"])
+    write_bucketed(facts, fact_name, f"{wh.folder('model', 'songplays')}/bucketed-{tag}", "song_id", n, sort_by=["start_time"])
+    write_bucketed(songs, songs_name, f"{wh.folder('model', 'songs')}/bucketed-{tag}", "song_id", n, sort_by=["song_id"])
     return {"songplays": fact_name, "songs": songs_name}
 
 

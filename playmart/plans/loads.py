@@ -15,6 +15,8 @@ earlier tables loaded and can simply be repeated (see :func:`run_etl`). With
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from playmart.plans import model
 from playmart.plans.star import staged_events, staged_songs
 from playmart.session import new_work_dir
 from playmart.sources.conform import conform_play_log, conform_song_records
-from playmart.warehouse import Warehouse
+from playmart.warehouse import Warehouse, _fs_path, path_exists
 
 LOAD_STEPS = ["songplays", "users", "songs", "artists", "time"]
 
@@ -47,31 +49,34 @@ def _run_col(wh: Warehouse) -> str | None:
     return getattr(wh, "run_col", None)
 
 
-def stage(wh: Warehouse, events: DataFrame | None = None, songs: DataFrame | None = None) -> None:
+def stage(wh: Warehouse, events: DataFrame | None = None, songs: DataFrame | None = None, batch: str = "") -> None:
     """Append typed staging rows (already conformed) to the staging tables."""
     if events is not None:
-        wh.append("staging", "events", events, spread=True)
+        wh.append("staging", "events", events, spread=True, batch=batch)
     if songs is not None:
-        wh.append("staging", "songs", songs, spread=True)
+        wh.append("staging", "songs", songs, spread=True, batch=batch)
+
 
+def load_step(wh: Warehouse, step: str, run: int | None = None, batch: str = "") -> None:
+    """Run one of the five loads over everything staged.
 
-def load_step(wh: Warehouse, step: str, run: int | None = None) -> None:
-    """Run one of the five loads over everything staged."""
+    With ``batch`` a repeated load takes the place of what it appended before.
+    """
     events = wh.table("staging", "events")
     songs = wh.table("staging", "songs")
     rc = _run_col(wh)
     if step == "songplays":
-        stored = wh.table("model", "songplays")
-        start = wh.max_value("model", "songplays", "songplay_id")
+        stored = wh.table("model", "songplays", without=batch)
+        start = wh.max_value("model", "songplays", "songplay_id", without=batch)
         rows = model.load_songplays(events, songs, stored, start)
         if rc:
             rows = rows.withColumn(rc, F.lit(run).cast("int"))
-        wh.append("model", "songplays", rows)
+        wh.append("model", "songplays", rows, batch=batch)
     elif step == "time":
-        rows = model.load_time(events, wh.table("model", "time"))
+        rows = model.load_time(events, wh.table("model", "time", without=batch))
         if rc:
             rows = rows.withColumn(rc, F.lit(run).cast("int"))
-        wh.append("model", "time", rows)
+        wh.append("model", "time", rows, batch=batch)
     elif step == "users":
         wh.rewrite("model", "users", model.upsert_users(events, wh.table("model", "users"), run, rc))
     elif step == "songs":
@@ -199,6 +204,30 @@ def incremental_table(wh: AuditedWarehouse, table: str, run_name: str) -> DataFr
     return wh.table("model", table).withColumnRenamed(wh.run_col, run_name)
 
 
+# ---------------------------------------------------------------- full refresh
+
+def full_refresh(wh: Warehouse, events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Empty all seven tables, load them again from these inputs, and report what changed.
+
+    One row per model table: its rows before and after, those gone and those new. Ids of
+    plays are given anew and not compared; repeated rows pair off one to one.
+    """
+    tables = list(schemas.MODEL_TABLES)
+    columns = {t: [c for c in schemas.column_names(schemas.MODEL_TABLES[t]) if c != "songplay_id"] for t in tables}
+    before = {t: wh.table("model", t).select(*columns[t]) for t in tables}
+    wh.keep_versions()
+    wh.reset_tables()
+    stage(wh, events, songs)
+    load_model(wh)
+    changes = []
+    for t in tables:
+        both = before[t].withColumn("_old", F.lit(1)).unionByName(wh.table("model", t).select(*columns[t]).withColumn("_old", F.lit(0)))
+        rows = both.groupBy(*columns[t]).agg(F.sum("_old").alias("old"), F.sum(1 - F.col("_old")).alias("new"))
+        sums = {"rows_before": F.col("old"), "rows_after": F.col("new"), "removed_rows": F.greatest(F.col("old") - F.col("new"), F.lit(0)), "added_rows": F.greatest(F.col("new") - F.col("old"), F.lit(0))}
+        changes.append(rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(n) for n, c in sums.items()]).select(F.lit(t).alias("table_name"), *sums))
+    return reduce(DataFrame.unionByName, changes)
+
+
 # ---------------------------------------------------------------- restartable runs
 
 class InterruptedRun(RuntimeError):
@@ -212,29 +241,30 @@ def _marker(wh: Warehouse, run_key: str, step: str) -> str:
     return f"{wh.root.rstrip('/')}/_journal/{run_key}/{step}"
 
 
+def _mark(wh: Warehouse, marker: str) -> None:
+    fs, path = _fs_path(wh.spark, marker)
+    fs.create(path, True).close()
+
+
 def run_etl_resumable(wh: Warehouse, run_key: str, events: DataFrame | None, songs: DataFrame | None,
                       stop_after: str | None = None) -> Warehouse:
     """Stage and load one batch, journaling each committed step so a rerun resumes after it.
 
-    A step is journaled only after its write job has committed, and a rerun with the
-    same ``run_key`` skips journaled steps, so appends (staging, fact, calendar) are not
-    repeated and the model ends as after one uninterrupted run.
+    A rerun with the same ``run_key`` skips journaled steps. A step that committed but was
+    not journaled runs again: its appends carry the run's key and replace what they
+    appended before, and the dimension upserts give the same rows again.
     """
-    from playmart.warehouse import path_exists
-    jvm = wh.spark.sparkContext._jvm
-    conf = wh.spark.sparkContext._jsc.hadoopConfiguration()
     for step in RUN_STEPS:
         marker = _marker(wh, run_key, step)
         if path_exists(wh.spark, marker):
             continue
         if step == "stage_events":
-            stage(wh, events=events)
+            stage(wh, events=events, batch=run_key)
         elif step == "stage_songs":
-            stage(wh, songs=songs)
+            stage(wh, songs=songs, batch=run_key)
         else:
-            load_step(wh, step)
-        p = jvm.org.apache.hadoop.fs.Path(marker)
-        p.getFileSystem(conf).create(p, True).close()
+            load_step(wh, step, batch=run_key)
+        _mark(wh, marker)
         if stop_after == step:
             raise InterruptedRun(f"run {run_key} stopped after {step}")
     return wh

@@ -10,8 +10,12 @@ have none.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playmart.plans.loads import fresh_warehouse, load_model, stage
 from playmart.sources import landing, tables
@@ -33,14 +37,47 @@ def quarantine_path(wh: Warehouse) -> str:
     return f"{wh.root.rstrip('/')}/staging/quarantine"
 
 
-def quarantine_and_stage(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Write bad log lines to the quarantine table, then stage every file without one."""
-    report = landing.quarantine_report(lines)
-    report.write.mode("append").parquet(quarantine_path(wh))
-    held = wh.spark.read.parquet(quarantine_path(wh)).select("file_path").distinct()
-    good = lines.join(held, "file_path", "left_anti")
-    stage(wh, events=landing.stage_log_lines(good))
-    return wh.spark.read.parquet(quarantine_path(wh))
+def quarantine_and_stage(wh: Warehouse, lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
+    """Add this delivery's bad log lines to the quarantine table and stage its files without any.
+
+    A file held back is staged once it is delivered again without bad lines. Returns the
+    quarantined lines of this delivery. ``paths`` lists a JSON path per staging column.
+    """
+    mapping = landing.path_mapping(paths)
+    delivery = f"{quarantine_path(wh)}/{uuid.uuid4().hex[:12]}"
+    landing.quarantine_report(lines, mapping).write.parquet(delivery)
+    bad = wh.spark.read.parquet(delivery)
+    good = lines.join(bad.select("file_path").distinct(), "file_path", "left_anti")
+    keep_source = "file_path" in wh.schema("staging", "events").names
+    stage(wh, events=landing.stage_log_lines(good, mapping, keep_source))
+    return bad
+
+
+def quarantined(wh: Warehouse) -> DataFrame:
+    """The bad lines of all deliveries, with their reasons."""
+    return wh.spark.read.option("recursiveFileLookup", "true").parquet(quarantine_path(wh))
+
+
+class TracedWarehouse(Warehouse):
+    """A warehouse whose staged events also carry the file they came from."""
+
+    def schema(self, namespace, table):
+        base = super().schema(namespace, table)
+        return T.StructType([*base.fields, T.StructField("file_path", T.StringType())]) if (namespace, table) == ("staging", "events") else base
+
+
+def stage_deliveries(wh: TracedWarehouse, first: DataFrame, correct: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stage a delivery of log lines, then the corrected one that ``correct`` makes from its bad lines.
+
+    One row per file: the delivery that was staged, its bad lines in the first, and the rows
+    it has in staging at the end.
+    """
+    bad = quarantine_and_stage(wh, first)
+    quarantine_and_stage(wh, correct(bad))
+    staged = wh.table("staging", "events").groupBy("file_path").agg(F.count(F.lit(1)).alias("staged_rows"))
+    per_file = bad.groupBy("file_path").agg(F.count(F.lit(1)).alias("bad_lines"))
+    files = first.select("file_path").distinct().join(per_file, "file_path", "left").join(staged, "file_path", "left")
+    return files.select("file_path", F.when(F.col("bad_lines") > 0, 2).otherwise(1).alias("delivery"), *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("bad_lines", "staged_rows")])
 
 
 # ---------------------------------------------------------------- jobs over a data folder
@@ -78,7 +115,7 @@ def run_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     load_model(wh)
     parts = [wh.table(ns, t).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(f"{ns}.{t}").alias("table_name"), "rows") for ns, t in wh.all_tables()]
-    q = spark.read.parquet(quarantine_path(wh)).agg(F.count(F.lit(1)).alias("rows")).select(
+    q = quarantined(wh).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit("staging.quarantine").alias("table_name"), "rows")
     out = q
     for p in parts:
@@ -86,18 +123,20 @@ def run_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def load_landing(wh: Warehouse, events_uri: str, songs_uri: str, quarantine: bool = True) -> Warehouse:
+def load_landing(wh: Warehouse, events_uri: str, songs_uri: str, quarantine: bool = True,
+                 paths: list[str] | None = None) -> Warehouse:
     """One full run from raw files: stage log and song files, then load the five model tables.
 
     With ``quarantine`` bad log lines are held back with their reason and only files
     without one are staged; otherwise any bad line fails the run before anything is
-    staged.
+    staged. ``paths`` lists a JSON path per column of staging.events, in column order, for
+    logs that name or nest their fields otherwise.
     """
     spark = wh.spark
     if quarantine:
-        quarantine_and_stage(wh, landing.read_landing_files(spark, events_uri))
+        quarantine_and_stage(wh, landing.read_landing_files(spark, events_uri), paths)
     else:
-        stage(wh, events=landing.read_json_paths(spark, events_uri))
+        stage(wh, events=landing.read_json_paths(spark, events_uri, paths=paths))
     stage(wh, songs=landing.read_json_auto(spark, songs_uri))
     load_model(wh)
     return wh

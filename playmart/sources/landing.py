@@ -17,7 +17,7 @@ quarantine can hold them back while good files load.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,19 +32,26 @@ def default_paths(schema: T.StructType) -> dict[str, str]:
     return {f.name: f"$['{f.name}']" for f in schema.fields}
 
 
+def path_mapping(paths: list[str] | None, schema: T.StructType = schemas.STAGING_EVENTS) -> dict[str, str] | None:
+    """Column name to JSON path, from a list with one path per column in column order."""
+    return dict(zip(schemas.column_names(schema), paths, strict=True)) if paths else None
+
+
 def read_landing_files(spark: SparkSession, uri: str, glob: str | None = None) -> DataFrame:
-    """Every file under ``uri`` (nested folders included) as landing lines, numbered from 1."""
-    reader = spark.read.option("recursiveFileLookup", "true")
+    """Every file under ``uri`` (nested folders included) as landing lines, numbered from 1.
+
+    Large files are read in splits. Row ids rise by one within a split, so a line's number
+    is its place there plus the lines of the file's earlier splits.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(uri, wholetext=True).select(F.input_file_name().alias("file_path"),
-                                                    F.split(F.col("value"), "\n").alias("parts"))
-    # A final line break ends the last line; it does not start another.
-    parts = F.when(F.element_at("parts", -1) == F.lit(""), F.slice("parts", 1, F.size("parts") - 1)) \
-        .otherwise(F.col("parts"))
-    lines = files.select("file_path", F.posexplode(parts).alias("pos", "text"))
-    return lines.select("file_path", (F.col("pos") + 1).cast("long").alias("line_no"),
-                        F.regexp_replace("text", "\r$", "").alias("text"))
+    place = [F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_start")]
+    lines = reader.text(uri).select(*place, F.monotonically_increasing_id().alias("_id"), F.regexp_replace("value", "\r$", "").alias("text"))
+    splits = lines.groupBy("file_path", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_path").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_path", "_start", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_offset"))
+    return lines.join(splits, ["file_path", "_start"]).select("file_path", (F.col("_id") + F.col("_offset")).alias("line_no"), "text")
 
 
 def is_blank_line() -> Column:
@@ -148,7 +155,7 @@ def read_json_paths(spark: SparkSession, uri: str, schema: T.StructType = schema
     ``paths`` lists one path per schema column, in column order (default: each column's
     own name as key). Any bad line fails the load.
     """
-    mapping = dict(zip(schemas.column_names(schema), paths)) if paths else None
+    mapping = path_mapping(paths, schema)
     lines = read_landing_files(spark, uri)
     parsed = _guarded(parse_lines(lines, schema, mapping), schema, f"{schema_name(schema)}: malformed JSON line")
     return parsed.select(*[conform_column(parsed, f, schema_name(schema)) for f in schema.fields])

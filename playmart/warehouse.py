@@ -6,13 +6,16 @@ Each table is a folder of Parquet files with the declared schema. The operations
 * ``create_tables`` makes every missing table, empty and typed;
 * ``reset_tables`` drops and recreates tables for a full refresh;
 * ``append`` adds rows through the table's column list (by name, never by position);
-* ``rewrite`` replaces a table with rows computed from it: the rows are first written
-  to a side folder (so every check has passed before the table is touched), then the
-  table is overwritten from the side folder, which is then removed;
+* ``rewrite`` replaces a table with rows that may be computed from it;
+* ``publish_views`` names all tables for plain SQL, such as ``model.songplays``;
 * ``write_layout`` writes with an even spread, a sort for range scans, or buckets for
   co-located joins.
 
-Plain Parquet has no transactions, so one writer per table is assumed.
+Every write goes to a folder of its own. A small text file in the table's folder lists
+the folders that hold its rows, and one rename replaces that list after the write, so a
+write that fails leaves the table as it was. An append that names its batch takes the
+place of an earlier append of the same batch and can be retried. One writer per table is
+assumed.
 """
 
 from __future__ import annotations
@@ -58,36 +61,43 @@ class Warehouse:
     def folder(self, namespace: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{self.names[namespace]}/{table}"
 
-    def path(self, namespace: str, table: str) -> str:
-        """The folder of the table's current version, which its pointer file names."""
-        folder = self.folder(namespace, table)
-        fs, pointer = _fs_path(self.spark, f"{folder}/_current")
-        if not fs.exists(pointer):
-            return f"{folder}/first"
-        stream = fs.open(pointer)
+    def parts(self, namespace: str, table: str) -> list[tuple[str, str]]:
+        """The folders that hold the table's rows, each with the batch it was written for."""
+        fs, current = _fs_path(self.spark, f"{self.folder(namespace, table)}/_current")
+        if not fs.exists(current):
+            return []
+        stream = fs.open(current)
         try:
-            return f"{folder}/{stream.readUTF()}"
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
+        return [tuple(line.split("\t")) for line in text.splitlines()]
+
+    def _switch(self, namespace: str, table: str, parts: list[tuple[str, str]]) -> None:
+        """Make these folders the table, in one rename."""
+        folder = self.folder(namespace, table)
+        fs, draft = _fs_path(self.spark, f"{folder}/_next-{uuid.uuid4().hex[:12]}")
+        stream = fs.create(draft, True)
+        stream.write(bytearray("".join(f"{part}\t{batch}\n" for part, batch in parts), "utf-8"))
+        stream.close()
+        _, current = _fs_path(self.spark, f"{folder}/_current")
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(draft.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration()).rename(draft, current, options)
 
     def schema(self, namespace: str, table: str) -> T.StructType:
         return NAMESPACES[namespace][table]
 
     def exists(self, namespace: str, table: str) -> bool:
-        """Whether the table was written; one whose files lack their mark is an error."""
-        path = self.path(namespace, table)
-        if not path_exists(self.spark, path):
-            return False
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            raise RuntimeError(f"table {namespace}.{table} is incomplete: {path} has no _SUCCESS")
-        return True
-
-    def table(self, namespace: str, table: str) -> DataFrame:
-        """The table's rows; a table never written reads as empty (no job is run for it)."""
+        return bool(self.parts(namespace, table))
+
+    def table(self, namespace: str, table: str, without: str | None = None) -> DataFrame:
+        """The table's rows, less those of the batch ``without``; a table never written is empty."""
         schema = self.schema(namespace, table)
-        if not self.exists(namespace, table):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(namespace, table))
+        folder = self.folder(namespace, table)
+        paths = [f"{folder}/{part}" for part, batch in self.parts(namespace, table) if not without or batch != without]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     # ------------------------------------------------------------ DDL
 
@@ -95,8 +105,7 @@ class Warehouse:
         """Create each missing table (all seven by default), empty and typed."""
         for ns, t in tables or self.all_tables():
             if not self.exists(ns, t):
-                empty = self.spark.createDataFrame([], self.schema(ns, t))
-                empty.write.mode("overwrite").parquet(self.path(ns, t))
+                self.append(ns, t, self.spark.createDataFrame([], self.schema(ns, t)))
 
     def reset_tables(self, tables: list[tuple[str, str]] | None = None) -> None:
         """Drop and recreate tables (all seven by default) for a full refresh."""
@@ -107,45 +116,57 @@ class Warehouse:
     def all_tables() -> list[tuple[str, str]]:
         return [(ns, t) for ns, ts in NAMESPACES.items() for t in ts]
 
+    def publish_views(self) -> list[str]:
+        """Name all tables for SQL text, by namespace and table, as they are now; returns the names."""
+        self.create_tables()
+        names = []
+        for ns, t in self.all_tables():
+            columns = ", ".join(f"`{c}`" for c in schemas.column_names(self.schema(ns, t)))
+            rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{self.folder(ns, t)}/{part}`" for part, _ in self.parts(ns, t))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.names[ns]}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.names[ns]}.{t} AS {rows}")
+            names.append(f"{self.names[ns]}.{t}")
+        return names
+
     # ------------------------------------------------------------ DML
 
-    def append(self, namespace: str, table: str, df: DataFrame, spread: bool = False) -> None:
-        """Append rows, matched to the table's columns by name."""
+    def append(self, namespace: str, table: str, df: DataFrame, spread: bool = False, batch: str = "") -> None:
+        """Append rows, matched to the table's columns by name.
+
+        With ``batch`` they take the place of all rows appended under that name before.
+        """
         cols = schemas.column_names(self.schema(namespace, table))
         out = df.select(*cols)
         if spread:
             out = out.hint("rebalance")
-        out.write.mode("append").parquet(self.path(namespace, table))
+        part = uuid.uuid4().hex[:12]
+        out.write.parquet(f"{self.folder(namespace, table)}/{part}")
+        kept = [x for x in self.parts(namespace, table) if not batch or x[1] != batch]
+        self._switch(namespace, table, [*kept, (part, batch)])
 
     def rewrite(self, namespace: str, table: str, df: DataFrame) -> None:
         """Replace a table by rows that may be computed from the table itself.
 
-        They go to a new version's folder; then one rename switches the pointer. A write
-        that fails leaves the table as it was. The version before stays for its readers.
+        The version before stays for its readers; older ones that this object wrote go.
         """
         cols = schemas.column_names(self.schema(namespace, table))
-        folder, version = self.folder(namespace, table), uuid.uuid4().hex[:12]
-        df.select(*cols).write.parquet(f"{folder}/{version}")
-        fs, draft = _fs_path(self.spark, f"{folder}/_next-{version}")
-        stream = fs.create(draft, True)
-        stream.writeUTF(version)
-        stream.close()
-        _, pointer = _fs_path(self.spark, f"{folder}/_current")
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-        options[0] = hadoop.Options.Rename.OVERWRITE
-        hadoop.FileContext.getFileContext(draft.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration()).rename(draft, pointer, options)
-        self.written.setdefault((namespace, table), []).append(f"{folder}/{version}")
-        for old in self.written[namespace, table][:-2]:
+        folder, part = self.folder(namespace, table), uuid.uuid4().hex[:12]
+        df.select(*cols).write.parquet(f"{folder}/{part}")
+        self._switch(namespace, table, [(part, "")])
+        versions = self.written.setdefault((namespace, table), [])
+        versions.append(f"{folder}/{part}")
+        for old in versions[:-2]:
             remove_own_path(self.spark, old)
-        del self.written[namespace, table][:-2]
+        del versions[:-2]
+
+    def keep_versions(self) -> None:
+        """Leave all versions written so far in place, for readers of the tables as they are."""
+        self.written.clear()
 
-    def max_value(self, namespace: str, table: str, column: str) -> int:
+    def max_value(self, namespace: str, table: str, column: str, without: str | None = None) -> int:
         """Largest value of a numeric column, 0 for an empty table (a single scalar)."""
         from pyspark.sql import functions as F
-        if not self.exists(namespace, table):
-            return 0
-        row = self.table(namespace, table).agg(F.max(column).alias("m")).first()
+        row = self.table(namespace, table, without).agg(F.max(column).alias("m")).first()
         return int(row["m"]) if row and row["m"] is not None else 0
 
 
