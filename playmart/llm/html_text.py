@@ -18,16 +18,21 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDING = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+#: An attribute's name and its value in double, single or no quotes.
+_ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)(?:\"|\Z)|'([^']*)(?:'|\Z)|([^\s\"']\S*)))?", re.A)
+_MAY_HIDE = re.compile("hidden|display", re.I)
+_DECLARED = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([a-z-]+)")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_RAW = frozenset("script style textarea title noscript template iframe".split())
-_UNSEEN = frozenset("head script style title noscript template iframe datalist object audio video canvas svg".split())
+_RAW = frozenset("script style textarea title noscript noframes template iframe".split())
+#: What can stand in <head>; any other start tag, or text, ends it.
+_IN_HEAD = frozenset("html head base basefont bgsound link meta title noscript noframes style script template".split())
+_UNSEEN = frozenset("head script style title noscript noframes template iframe datalist object audio video canvas svg".split())
 #: Elements that stand on lines of their own; those with space around them come first.
 _SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre table ul ol dl hr figure".split())
 _BLOCKS = _SPACED | frozenset("address article aside body caption center dd details dialog div dt fieldset figcaption footer form header html legend li main nav option section summary tr tbody thead tfoot td th".split())
 #: What an opening tag ends, if open, and the elements that such a search doesn't leave.
-_ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}), "body": ({"head"}, set())}
+_ENDS = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"})}
 _ENDS |= {x: ({"td", "th"}, {"table"}) for x in ("td", "th")} | {"tr": ({"td", "th", "tr"}, {"table"})}
 _ENDS |= {x: ({"td", "th", "tr", "tbody", "thead", "tfoot", "caption"}, {"table"}) for x in ("tbody", "thead", "tfoot")}
 _ENDS_P = _BLOCKS - {"body", "html", "tr", "tbody", "thead", "tfoot", "td", "th", "option", "caption", "legend"}
@@ -35,6 +40,22 @@ _CELLS = frozenset("td th tr tbody thead tfoot caption".split())
 _FENCES = frozenset({"table", "td", "th", "caption", "button"})
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element's own attributes hide it; a `display` in its style outdoes `hidden`."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    found: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        found.setdefault(name.lower(), "".join(value))
+    style = dict(_DECLARED.findall(unescape(found.get("style", "")).lower()))
+    return style.get("display", "none" if "hidden" in found else "") == "none" or style.get("visibility") == "hidden"
+
+
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that isn't part of an unquoted value."""
+    return attributes.endswith("/") and _ATTRIBUTE.sub("", attributes).endswith("/")
+
+
 class _Page:
     """Lines written so far; `gap` line feeds and `blank` a space are due before more text."""
 
@@ -85,6 +106,10 @@ class _Renderer:
         self.pre = 0
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open and tag == "head" and self.open[-1] != "html":
+            return
+        if self.open and self.open[-1] == "head" and tag not in _IN_HEAD:
+            self.end()
         if tag in _ENDS:
             self.close(*_ENDS[tag])
         elif tag in _ENDS_P:
@@ -94,8 +119,10 @@ class _Renderer:
                 self.pages[-1].gap = self.pages[-1].gap + 1 if tag == "br" else 2
                 self.pages[-1].blank = False
             return
+        if _closes_itself(attributes) and (tag == "svg" or (self.unseen and "svg" in self.open)):
+            return
         self.open.append(tag)
-        if self.unseen or tag in _UNSEEN or (attributes and _HIDING.search(attributes)):
+        if self.unseen or tag in _UNSEEN or (attributes and _hides(attributes)):
             self.unseen += 1
             return
         page = self.pages[-1]
@@ -155,6 +182,8 @@ class _Renderer:
             self.pages[-1].leave(2 if tag in _SPACED and not (tag in ("ul", "ol") and self.lists) else 1)
 
     def text(self, text: str) -> None:
+        if self.open and self.open[-1] == "head" and _SPACE.sub("", unescape(text)):
+            self.end()
         if self.unseen or not text:
             return
         page, text = self.pages[-1], unescape(text) if "&" in text else text
@@ -184,7 +213,7 @@ def visible_text(html: str | None) -> str:
         tag = found[2].lower()
         if not found[1]:
             page.start(tag, found[3])
-            if tag in _RAW:
+            if tag in _RAW and page.open[-1:] == [tag]:
                 last = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(html, at)
                 until = last.start() if last else len(html)
                 page.text(html[at:until])

@@ -186,6 +186,30 @@ def test_pages_read_as_they_look(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<head><title>t</title><p>Hello", "Hello"), ("<html><head><meta charset=x>\n<title>t</title>\nHello <b>you</b>", "Hello you"),
+    ("<head><noframes>n</noframes><style>s</style><img src=x>a</head>b", "ab"), ("a<head> b", "a b"),
+])
+def test_head_ends_where_content_begins(html, text):
+    assert visible_text(html) == text
+
+
+@pytest.mark.parametrize(("attributes", "shown"), [
+    ('class="flex hidden md:block"', True), ('title="The hidden valley"', True), ("data-hidden=1 alt='display:none'", True),
+    ('style="--display:none; color:red"', True), ('hidden style="display:block"', True),
+    ("hidden", False), ("class=x HIDDEN=''", False), ("id=a hidden/", False), ('style="color:red; Display : none"', False), ("style=visibility:hidden", False),
+])
+def test_only_attributes_that_hide_do(attributes, shown):
+    assert visible_text(f"a<div {attributes}>b</div>") == ("a\nb" if shown else "a")
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("<div>a <svg/>b</div>c", "a b\nc"), ("a<svg class='i' />b", "ab"), ("a<svg><title/><path d='M0'/><svg/>x</svg>b", "ab"), ("a<svg width=1/>x</svg>b", "ab"),
+])
+def test_closed_drawings_hide_nothing_else(html, text):
+    assert visible_text(html) == text
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     assert not jaccard_join.near_copies(empty).collect()
     assert not line_dedup.drop_common_lines([empty]).collect()
