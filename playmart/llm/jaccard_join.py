@@ -32,6 +32,8 @@ _BITS = 54
 _MASK = np.uint64((1 << _BITS) - 1)
 _DIMENSIONS = 128
 _FANOUT = 32
+#: Stands for a count of 255 or more; 128 smaller counts don't add up to it.
+_MANY = 32_767
 #: Points, and n-grams, that a task holds at once for a block.
 BLOCK_POINTS, BLOCK_GRAMS = 40_000, 2_000_000
 
@@ -57,13 +59,14 @@ class CountTree:
     """R-tree over group counts: a box holds `_FANOUT` points, or boxes, of similar sizes.
 
     An overlap with any set in a box is at most the sum of the minima of its upper corner
-    and the other's, so lower corners aren't needed. `order` gives each point's set.
+    and the other's, so lower corners aren't needed. Where both hold `_MANY` in a group,
+    only the sizes bound the overlap. `order` gives each point's set.
     """
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray) -> None:
         self.order = np.lexsort((*points.T[:4], sizes))
         points, sizes = points[self.order], sizes[self.order]
-        self.levels = [(np.where(points == 255, np.int16(16_000), points.astype(np.int16)), sizes, sizes)]
+        self.levels = [(np.where(points == 255, np.int16(_MANY), points.astype(np.int16)), sizes, sizes)]
         while len(self.levels[-1][0]) > 1:
             corner, least, most = self.levels[-1]
             at = np.arange(0, len(corner), _FANOUT)
@@ -77,7 +80,7 @@ class CountTree:
             corners, lower, upper = self.levels[depth]
             found = found[(lower[found] * percent <= most * 100) & (upper[found] * 100 >= least * percent)]
             bound = np.minimum(corners[found], corner).sum(1, dtype=np.int64)
-            found = found[bound * (100 + percent) >= percent * (least + lower[found])]
+            found = found[(bound >= _MANY) | (bound * (100 + percent) >= percent * (least + lower[found]))]
             found = (found[:, None] * _FANOUT + np.arange(_FANOUT)).ravel()
             found = found[found < len(self.levels[depth - 1][0])]
         return found[found >= box * _FANOUT]
@@ -99,6 +102,7 @@ class CountTree:
                 if (names == names[0]).all():
                     other = other[label[self.order[other]] != names[0]]
                 bound = np.minimum(points[own][:, None], points[other]).sum(2, dtype=np.int32)
+                bound = np.where(bound >= _MANY, np.minimum(sizes[own][:, None], sizes[other]), bound)
                 fits = (bound * (100 + percent) >= percent * (sizes[own][:, None] + sizes[other])) & (other > own[:, None])
                 a, b = np.nonzero(fits)
                 a, b = self.order[own[a]], self.order[other[b]]

@@ -75,6 +75,15 @@ def test_blocks_in_parts_lose_no_link(docs, monkeypatch):
     assert sorted(jaccard_join.near_copies(docs, 3, 80).collect()) == whole
 
 
+def test_sets_of_millions_are_still_compared():
+    size, parts = 2_400_000, np.zeros(3, np.int64)
+    grams = np.concatenate([np.arange(k, k + size, dtype=np.uint64) for k in (0, 9_000, 2 * size)])
+    first = np.arange(4) * size
+    assert jaccard_join.connect(grams, first, parts, 90).tolist() == [0, 0, 2]
+    points = np.full((3, 128), 255, np.uint8)
+    assert jaccard_join.candidates(points, np.array([size, size + 9_000, 2 * size]), parts, 90).tolist() == [0, 0, 2]
+
+
 def test_common_lines_go_whatever_the_batches(docs):
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").translate(LOWER)
     texts = texts_of(docs)
