@@ -176,7 +176,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     Two documents link when 100 * intersection >= `percent` * union; `component_id` is the
     smallest id that links lead to. Documents without words, or without a text, have an
     empty set and link with nothing. Ids are whole numbers; rows that repeat an id are
-    documents of their own that share it. Other columns are not read.
+    documents of their own that share it. A row without an id is only linked to its exact
+    copies. Other columns are not read.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
@@ -187,9 +188,9 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
             counts = np.diff(first)
             sums = [np.r_[np.uint64(0), np.cumsum(mix(grams + np.uint64(k)))] for k in (1, 2)]
             a, b = (x[first[1:]] - x[first[:-1]] for x in sums)
-            new = np.zeros(len(a), bool)
-            new[np.unique(a, return_index=True)[1]] = True
-            new &= (counts > 0) & ~np.isin(a, sent)  # of equal sets, a task sends one
+            new, named = np.zeros(len(a), bool), np.flatnonzero(batch.column("doc_id").is_valid())
+            new[named[np.unique(a[named], return_index=True)[1]]] = True
+            new &= (counts > 0) & ~np.isin(a, sent)  # of equal sets with an id, a task sends one
             sent = np.concatenate([sent, a[new]])
             lead = np.where(new, counts + percent * counts // -100 + 1, 0)
             ends = np.r_[0, np.cumsum(lead)]

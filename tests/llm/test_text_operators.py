@@ -75,6 +75,13 @@ def test_blocks_in_parts_lose_no_link(docs, monkeypatch):
     assert sorted(jaccard_join.near_copies(docs, 3, 80).collect()) == whole
 
 
+def test_copies_without_an_id_cut_no_link(spark):
+    words = [f"w{k}" for k in range(60)]
+    rows = [(None, " ".join(words)), (5, " ".join(words)), (2, " ".join(words[1:]))]
+    found = jaccard_join.near_copies(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), 3, 90)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {None: 2, 5: 2, 2: 2}
+
+
 def test_sets_of_millions_are_still_compared():
     size, parts = 2_400_000, np.zeros(3, np.int64)
     grams = np.concatenate([np.arange(k, k + size, dtype=np.uint64) for k in (0, 9_000, 2 * size)])
