@@ -21,44 +21,51 @@ from playmart.llm.encoding import encoder
 from playmart.llm.words import mix, slices
 
 _FIRST_RULE = 1 << 16  # ids of the vocabulary lie below
-_SLOTS = 18
+_IDS = 1 << 24  # a stored symbol has 24 bits
 
 
-def compress(symbols: np.ndarray, first: np.ndarray, rounds: int = 5, least: int = 10) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(symbols: np.ndarray, first: np.ndarray, least: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols left, each document's range of them, and the rules' pairs (two columns).
 
-    A round counts all pairs within documents and replaces those found `least` times or
-    more; where two overlap, the more frequent one goes first. Of pairs that share a slot
-    of the counting table, one is counted and the others wait for a later round.
+    A round counts the pairs within documents and replaces those found `least` times or
+    more; where two overlap, the more frequent one goes first, and a pair that this leaves
+    fewer places waits. Rounds end when no pair is frequent. A pair never gets more
+    frequent, so only new pairs and those frequent before are counted again.
     """
-    symbols = symbols.astype(np.uint64)
-    rules = [np.zeros((0, 2), np.uint32)]
-    known = _FIRST_RULE
-    for _ in range(rounds):
-        if len(symbols) < 2:
+    symbols, last = symbols.astype(np.uint64), np.zeros(len(symbols), bool)
+    last[first[1:][np.diff(first) > 0] - 1] = True
+    rules, known, live = [np.zeros((0, 2), np.uint32)], _FIRST_RULE, ~last
+    while len(at := np.flatnonzero(live)):
+        pair = symbols[at] << np.uint64(32) | symbols[at + 1]
+        beside, k = np.r_[False, np.diff(at) == 1], np.arange(len(at))
+        again = beside & np.r_[False, pair[1:] == pair[:-1]]
+        apart = (k - np.maximum.accumulate(np.where(again, 0, k))) % 2 == 0  # every other one in a run of one symbol
+        names, which = np.unique(pair, return_inverse=True)
+        count = np.bincount(which[apart], minlength=len(names))
+        frequent = count[which] >= least
+        live[at[~frequent]] = False
+        rank = np.empty(len(names), np.int64)
+        rank[np.lexsort((mix(names), count))] = np.arange(len(names))
+        weight = np.where(frequent & apart, rank[which], -1)
+        free = weight >= 0
+        free[1:] &= ~beside[1:] | (weight[1:] > weight[:-1])
+        free[:-1] &= ~beside[1:] | (weight[:-1] > weight[1:])
+        used = np.flatnonzero(np.bincount(which[free], minlength=len(names)) >= least)[: _IDS - known]
+        if not len(used):
             break
-        pair = symbols[:-1] << np.uint64(32) | symbols[1:]
-        slot = (mix(pair) >> np.uint64(64 - _SLOTS)).astype(np.int64)
-        table = np.zeros(1 << _SLOTS, np.uint64)
-        table[slot] = pair
-        inside = np.ones(len(symbols), bool)
-        inside[first[1:][first[1:] > 0] - 1] = False
-        counted = (table[slot] == pair) & inside[:-1]
-        count = np.bincount(slot[counted], minlength=1 << _SLOTS)
-        weight = np.r_[0, np.where(counted, count[slot], 0), 0]
-        taken = np.flatnonzero((weight[1:-1] >= least) & (weight[1:-1] > weight[:-2]) & (weight[1:-1] >= weight[2:]))
-        if not len(taken):
-            break
-        used = np.unique(slot[taken])
-        name = np.zeros(1 << _SLOTS, np.uint64)
+        name = np.zeros(len(names), np.uint64)
         name[used] = np.arange(known, known + len(used), dtype=np.uint64)
-        rules.append(np.stack([table[used] >> np.uint64(32), table[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
+        rules.append(np.stack([names[used] >> np.uint64(32), names[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
         known += len(used)
-        symbols[taken] = name[slot[taken]]
+        free &= name[which] > 0
+        taken = at[free]
+        symbols[taken], last[taken] = name[which[free]], last[taken + 1]
+        live[taken] = live[np.maximum(taken - 1, 0)] = True
+        live &= ~last
         left = np.ones(len(symbols), bool)
         left[taken + 1] = False
         first = np.r_[0, np.cumsum(left)][first]
-        symbols = symbols[left]
+        symbols, last, live = symbols[left], last[left], live[left]
     return symbols.astype(np.uint32), first, np.concatenate(rules)
 
 
@@ -73,19 +80,23 @@ def expansion_lengths(rules: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens of the symbols, and where each symbol's tokens begin (one more at the end)."""
+def token_counts(symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Tokens that each symbol stands for."""
+    return np.where(symbols < _FIRST_RULE, 1, np.r_[lengths, 1][np.maximum(symbols.astype(np.int64) - _FIRST_RULE, 0)]).astype(np.int64)
+
+
+def expand(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Tokens of the symbols."""
     symbols = symbols.astype(np.int64)
-    size = lambda x: np.where(x < _FIRST_RULE, 1, lengths[np.maximum(x - _FIRST_RULE, 0)] if len(lengths) else 1)
-    begin = np.r_[0, np.cumsum(size(symbols), dtype=np.int64)]
+    begin = np.r_[0, np.cumsum(token_counts(symbols, lengths))]
     out, at = np.empty(begin[-1], np.uint32), begin[:-1]
     while len(symbols):
         plain = symbols < _FIRST_RULE
         out[at[plain]] = symbols[plain]
         parts, at = rules[symbols[~plain] - _FIRST_RULE].astype(np.int64), at[~plain]
-        at = np.concatenate([at, at + size(parts[:, 0])])
+        at = np.concatenate([at, at + token_counts(parts[:, 0], lengths)])
         symbols = parts.T.ravel()
-    return out, begin
+    return out
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -120,24 +131,29 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, do
     made.select(F.spark_partition_id().alias("range"), "*").write.parquet(path)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids) of every document of a store.
+def read_tokens(spark: SparkSession, path: str, doc_ids: list | None = None) -> DataFrame:
+    """(doc_id, start, n_tokens, ids) of every document of a store, or of those in `doc_ids`.
+
+    Only the documents asked for are decoded.
 
     `start` counts the tokens of all documents before it; `ids` holds its tokens as
     little-endian unsigned 32-bit integers.
     """
     rows = spark.read.parquet(path)
-    kind = rows.schema["doc_ids"].dataType.elementType.simpleString()
+    kind, wanted = rows.schema["doc_ids"].dataType.elementType.simpleString(), set(doc_ids or [])
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {c: batch.column(c)[k] for c in batch.schema.names}
                 rules, lengths = _unpack(row["rules"].as_py()).reshape(-1, 2), np.frombuffer(row["lengths"].as_py(), "<u4")
-                ids, begin = expand(_unpack(row["sequence"].as_py()), rules, lengths)
-                first = begin[np.r_[0, np.cumsum(row["symbols"].values.to_numpy())]]
-                held = pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, pa.py_buffer((first * 4).astype(np.int32)), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([row["doc_ids"].values, pa.array(row["before"].as_py() + first[:-1]), pa.array(np.diff(first)), held], ["doc_id", "start", "n_tokens", "ids"])
+                sequence, counts, names = _unpack(row["sequence"].as_py()), row["symbols"].values.to_numpy(), row["doc_ids"].values
+                asked = np.ones(len(names), bool) if doc_ids is None else np.isin(np.arange(len(names)), [i for i, x in enumerate(names.to_pylist()) if x in wanted])
+                first = np.r_[0, np.cumsum(token_counts(sequence, lengths))][np.r_[0, np.cumsum(counts)]]
+                ids, sizes = expand(sequence[np.repeat(asked, counts)], rules, lengths), np.diff(first)[asked]
+                ends = np.r_[0, np.cumsum(sizes)]
+                held = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([names.filter(pa.array(asked)), pa.array(row["before"].as_py() + first[:-1][asked]), pa.array(sizes), held], ["doc_id", "start", "n_tokens", "ids"])
 
     ranges = rows.groupBy("range").agg(F.sum("tokens").alias("tokens"))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
@@ -145,4 +161,6 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     shards = rows.select("range", "shard", F.coalesce(F.sum("tokens").over(earlier.partitionBy("range").orderBy("shard")), F.lit(0)).alias("shard_start"))
     starts = shards.join(ranges, "range").select("range", "shard", (F.col("range_start") + F.col("shard_start")).alias("before"))
     placed = rows.join(starts, ["range", "shard"]).select("before", "doc_ids", "symbols", "rules", "lengths", "sequence")
+    if doc_ids is not None:
+        placed = placed.where(F.exists("doc_ids", lambda x: x.isin(doc_ids)))
     return placed.mapInArrow(documents, f"doc_id {kind}, start long, n_tokens long, ids binary")

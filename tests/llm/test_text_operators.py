@@ -120,6 +120,21 @@ def test_tokens_come_back_from_the_store(spark, docs):
         ids = [*tokenizer.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
         assert (r.start, r.n_tokens, r.ids) == (at, len(ids), b"".join(i.to_bytes(4, "little") for i in ids))
         at += len(ids)
+    assert sorted(token_store.read_tokens(spark, path, [3, 70, -1]).collect()) == [r for r in rows if r.doc_id in (3, 70)]
+
+
+def test_no_frequent_pair_is_left():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 49_000, 700)
+    docs = [*[np.r_[rng.integers(0, 49_000, 5), passage] for _ in range(8)], np.full(5000, 7), np.zeros(0, int), rng.integers(0, 9, 3000)]
+    ids, first = np.concatenate(docs), np.r_[0, np.cumsum([len(x) for x in docs])]
+    symbols, ranges, rules = token_store.compress(ids, first)
+    lengths = token_store.expansion_lengths(rules)
+    assert (token_store.expand(symbols, rules, lengths) == ids).all() and lengths.max() >= 350
+    pairs = Counter()
+    for a, b in zip(ranges[:-1], ranges[1:]):
+        pairs.update({(x, y) for x, y in zip(symbols[a : b - 1].tolist(), symbols[a + 1 : b].tolist())})
+    assert max(pairs.values()) < 6
 
 
 def test_matches_are_all_runs_of_benchmark_words(spark, docs):
