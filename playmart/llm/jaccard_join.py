@@ -1,9 +1,11 @@
 """Documents linked by the Jaccard similarity of their word n-grams, joined exactly.
 
 1. Each document becomes a set of n-gram hashes, and a point: the counts of its n-grams in
-   each of 128 groups. Equal sets are copies; a task sends only one of them on.
-2. Documents that link share one of their first few n-grams in the order of the hashes, so
-   these bring them together. The smallest document with an n-gram leads a block.
+   each of 128 groups, or of more for a larger set: were the counts high, unrelated sets
+   would look alike. Equal sets are copies; a task sends only one of them on.
+2. In any one order of all n-grams, documents that link share one of their first few, so
+   these bring them together. In the order used, n-grams that are frequent in a sample come
+   last; others come by their hashes. The smallest document with an n-gram leads a block.
 3. Each block indexes its points in an R-tree. The sum of the coordinate minima bounds the
    overlap of a box with a whole box of others, then of each two documents. Documents
    without any partner left end here, before their texts are moved.
@@ -32,8 +34,10 @@ _BITS = 54
 _MASK = np.uint64((1 << _BITS) - 1)
 _DIMENSIONS = 128
 _FANOUT = 32
-#: Stands for a count of 255 or more; 128 smaller counts don't add up to it.
-_MANY = 32_767
+#: Stands for a count of 255 or more in bounds, which are sums of 32-bit floats.
+_MANY = 1e12
+#: Documents sampled, and n-grams put last at most, to order n-grams; any order finds all links.
+SAMPLE_DOCS, FREQUENT_GRAMS = 5_000, 100_000
 #: Points, and n-grams, that a task holds at once for a block.
 BLOCK_POINTS, BLOCK_GRAMS = 40_000, 2_000_000
 
@@ -48,11 +52,32 @@ def gram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return value & _MASK, np.searchsorted(value, np.arange(len(first), dtype=np.uint64) << np.uint64(_BITS))
 
 
-def count_points(grams: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Each set's counts by group as bytes; 255 stands for that many or more."""
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    at = row * _DIMENSIONS + (grams % np.uint64(_DIMENSIONS)).astype(np.int64)
-    return np.minimum(np.bincount(at, minlength=(len(first) - 1) * _DIMENSIONS), 255).astype(np.uint8).reshape(-1, _DIMENSIONS)
+def levels(sizes: np.ndarray) -> np.ndarray:
+    """0 for sets under 1024 n-grams, and 1 more for each doubling; a set of level k is
+    counted in 128 * 2**k groups, so that a group holds eight n-grams or fewer on average."""
+    return np.maximum(np.frexp(np.maximum(sizes, 1) / (4 * _DIMENSIONS))[1] - 1, 0).astype(np.int64)
+
+
+def count_points(grams: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All sets' counts by group as bytes, end to end, and each set's offsets (sets + 1);
+    255 stands for that many or more."""
+    groups = _DIMENSIONS << levels(np.diff(first))
+    ends = np.r_[0, np.cumsum(groups)]
+    at = np.repeat(ends[:-1], np.diff(first)) + (grams % np.repeat(groups, np.diff(first)).astype(np.uint64)).astype(np.int64)
+    return np.minimum(np.bincount(at, minlength=ends[-1]), 255).astype(np.uint8), ends
+
+
+def _folded(points: np.ndarray, ends: np.ndarray, rows: np.ndarray, groups: int) -> np.ndarray:
+    """Points of sets of one level, in a number of groups that they may exceed."""
+    held = int(ends[rows[0] + 1] - ends[rows[0]])
+    counts = points[ends[rows][:, None] + np.arange(held)]
+    return np.minimum(counts.reshape(len(rows), -1, groups).sum(1, dtype=np.int32), 255).astype(np.uint8) if held > groups else counts
+
+
+def _bound(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Sums of the minima of two points' counts, rounded up."""
+    least = np.minimum(a, b)
+    return (least.reshape(-1, least.shape[-1]) @ np.ones(least.shape[-1], np.float32)).reshape(least.shape[:-1]) * 1.000001
 
 
 class CountTree:
@@ -66,7 +91,7 @@ class CountTree:
     def __init__(self, points: np.ndarray, sizes: np.ndarray) -> None:
         self.order = np.lexsort((*points.T[:4], sizes))
         points, sizes = points[self.order], sizes[self.order]
-        self.levels = [(np.where(points == 255, np.int16(_MANY), points.astype(np.int16)), sizes, sizes)]
+        self.levels = [(np.where(points == 255, np.float32(_MANY), points.astype(np.float32)), sizes, sizes)]
         while len(self.levels[-1][0]) > 1:
             corner, least, most = self.levels[-1]
             at = np.arange(0, len(corner), _FANOUT)
@@ -79,36 +104,36 @@ class CountTree:
         for depth in range(len(self.levels) - 1, 0, -1):
             corners, lower, upper = self.levels[depth]
             found = found[(lower[found] * percent <= most * 100) & (upper[found] * 100 >= least * percent)]
-            bound = np.minimum(corners[found], corner).sum(1, dtype=np.int64)
+            bound = _bound(corners[found], corner)
             found = found[(bound >= _MANY) | (bound * (100 + percent) >= percent * (least + lower[found]))]
             found = (found[:, None] * _FANOUT + np.arange(_FANOUT)).ravel()
             found = found[found < len(self.levels[depth - 1][0])]
         return found[found >= box * _FANOUT]
 
-    def pairs(self, percent: int, part: np.ndarray, label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def pairs(self, percent: int, apart: list[np.ndarray], label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Sets a and b of pairs whose overlap may reach the similarity.
 
-        If the sets are of two parts, only pairs across them come. Pairs with one label
-        are left out; the caller may change labels between steps.
+        Only pairs that differ in each array of `apart` come. Pairs with one label are left
+        out; the caller may change labels between steps.
         """
         points, sizes, _ = self.levels[0]
-        across = part.min() != part.max()
         for box in range(-(-len(sizes) // _FANOUT) if len(sizes) > 1 else 0):
             own = np.arange(box * _FANOUT, min((box + 1) * _FANOUT, len(sizes)))
             near = self._near(box, percent)
-            for k in range(0, len(near), 256):
-                other = near[k : k + 256]
+            step = max(16, (1 << 18) // points.shape[1])
+            for k in range(0, len(near), step):
+                other = near[k : k + step]
                 names = label[self.order[own]]
                 if (names == names[0]).all():
                     other = other[label[self.order[other]] != names[0]]
-                bound = np.minimum(points[own][:, None], points[other]).sum(2, dtype=np.int32)
+                bound = _bound(points[own][:, None], points[other])
                 bound = np.where(bound >= _MANY, np.minimum(sizes[own][:, None], sizes[other]), bound)
                 fits = (bound * (100 + percent) >= percent * (sizes[own][:, None] + sizes[other])) & (other > own[:, None])
                 a, b = np.nonzero(fits)
                 a, b = self.order[own[a]], self.order[other[b]]
                 new = label[a] != label[b]
-                if across:
-                    new &= part[a] != part[b]
+                for kind in apart:
+                    new &= kind[a] != kind[b]
                 if new.any():
                     yield a[new], b[new]
 
@@ -124,10 +149,50 @@ def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
         label[:] = root[label]
 
 
-def candidates(points: np.ndarray, sizes: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
+def _similar_of_few(points: np.ndarray, ends: np.ndarray, sizes: np.ndarray, apart: list[np.ndarray], percent: int, label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As `similar`, for so few sets that a tree costs more than it saves."""
+    order = np.argsort(sizes)
+    a, b = (order[x] for x in np.triu_indices(len(sizes), 1))
+    fits = sizes[a] * 100 >= percent * sizes[b]
+    for names in apart:
+        fits &= names[a] != names[b]
+    for a, b in zip(a[fits].tolist(), b[fits].tolist()):
+        if label[a] != label[b]:
+            small, large = points[ends[a] : ends[a + 1]], points[ends[b] : ends[b + 1]]
+            if len(large) > len(small):
+                large = np.minimum(large.reshape(-1, len(small)).sum(0), 255)
+            least = np.minimum(small, large)
+            if int(least.sum()) * (100 + percent) >= percent * int(sizes[a] + sizes[b]) or least.max() == 255:
+                yield np.array([a]), np.array([b])
+
+
+def similar(points: np.ndarray, ends: np.ndarray, sizes: np.ndarray, part: np.ndarray, percent: int, label: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs whose points allow the similarity, in a tree for each two levels that sizes
+    may span; if the sets are of two parts, only pairs across them."""
+    level = levels(sizes)
+    across = [part] if len(part) and part.min() != part.max() else []
+    if len(sizes) <= _FANOUT:
+        yield from _similar_of_few(points, ends, sizes, across, percent, label)
+        return
+    for low in np.unique(level):
+        own = np.flatnonzero(level == low)
+        for high in np.unique(level[(level >= low) & (level <= low + (100 // percent).bit_length())]):
+            rows, apart = own, across
+            held = _folded(points, ends, own, _DIMENSIONS << int(low))
+            if high > low:
+                more = np.flatnonzero(level == high)
+                rows, apart = np.r_[own, more], [*across, level]
+                held = np.concatenate([held, _folded(points, ends, more, _DIMENSIONS << int(low))])
+            names = label[rows]
+            for a, b in CountTree(held, sizes[rows]).pairs(percent, [x[rows] for x in apart], names):
+                yield rows[a], rows[b]
+                names[:] = label[rows]
+
+
+def candidates(points: np.ndarray, ends: np.ndarray, sizes: np.ndarray, part: np.ndarray, percent: int) -> np.ndarray:
     """For each set of a block, a set of the group that links may lead to, by their points."""
     label = np.arange(len(sizes))
-    for a, b in CountTree(points, sizes).pairs(percent, part, label):
+    for a, b in similar(points, ends, sizes, part, percent, label):
         _merge(label, a, b)
     return label
 
@@ -137,7 +202,7 @@ def connect(grams: np.ndarray, first: np.ndarray, part: np.ndarray, percent: int
     sizes = np.diff(first)
     known, gram = np.unique(grams, return_inverse=True)
     label, held = np.arange(len(sizes)), np.zeros(len(known), bool)
-    for left, right in CountTree(count_points(grams, first), sizes).pairs(percent, part, label):
+    for left, right in similar(*count_points(grams, first), sizes, part, percent, label):
         for a in np.unique(left):
             b = right[left == a]
             b = b[label[b] != label[a]]
@@ -154,6 +219,18 @@ def connect(grams: np.ndarray, first: np.ndarray, part: np.ndarray, percent: int
     return label
 
 
+def frequent_grams(docs: DataFrame, size: int) -> np.ndarray:
+    """N-grams that several documents of a sample hold, the most frequent last."""
+
+    def grams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield pa.RecordBatch.from_arrays([pa.array(gram_sets(batch.column("text"), size)[0].astype(np.int64))], ["gram"])
+
+    share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
+    counts = docs.select("text").sample(share, 1).mapInArrow(grams_of, "gram long").groupBy("gram").count().where("count >= 5")
+    return np.array([r.gram for r in counts.orderBy(F.desc("count"), "gram").limit(FREQUENT_GRAMS).collect()][::-1], np.uint64)
+
+
 def _ends(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
 
@@ -180,6 +257,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
     copies. Other columns are not read.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    frequent = frequent_grams(docs, size)
+    by_hash = np.argsort(frequent)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent = np.zeros(0, np.uint64)
@@ -194,9 +273,13 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
             sent = np.concatenate([sent, a[new]])
             lead = np.where(new, counts + percent * counts // -100 + 1, 0)
             ends = np.r_[0, np.cumsum(lead)]
+            points, place = count_points(grams, first)
+            if len(frequent):
+                at = by_hash[np.searchsorted(frequent[by_hash], grams).clip(max=len(frequent) - 1)]
+                rank = np.where(frequent[at] == grams, at + 1, 0)
+                grams = grams[np.argsort(np.repeat(np.arange(len(counts)) * (len(frequent) + 1), counts) + rank, kind="stable")]
             keys = grams[np.repeat(first[:-1] - ends[:-1], lead) + np.arange(ends[-1])].astype(np.int64)
-            points = count_points(grams, first)
-            held = pa.Array.from_buffers(pa.binary(), len(a), [None, pa.py_buffer(np.arange(len(a) + 1, dtype=np.int32) * _DIMENSIONS), pa.py_buffer(points)])
+            held = pa.Array.from_buffers(pa.binary(), len(a), [None, pa.py_buffer(place.astype(np.int32)), pa.py_buffer(points)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts), pa.array(a.astype(np.int64)), pa.array(b.astype(np.int64)), held, lists], ["doc_id", "n", "a", "b", "point", "keys"])
 
@@ -205,8 +288,8 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
         return pa.table({"a": ids[other], "b": ids[label[other]]})
 
     def survivors(rows: pa.Table) -> pa.Table:
-        points = np.frombuffer(b"".join(rows["point"].to_pylist()), np.uint8).reshape(-1, _DIMENSIONS)
-        return edges_of(rows, candidates(points, rows["n"].to_numpy(), rows["part"].to_numpy(), percent))
+        points, ends = text_bytes(rows["point"].combine_chunks())
+        return edges_of(rows, candidates(points, ends, rows["n"].to_numpy(), rows["part"].to_numpy(), percent))
 
     def links(rows: pa.Table) -> pa.Table:
         found = []
@@ -217,11 +300,11 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80, doc_id: str =
         return edges_of(rows, connect(grams, np.r_[0, np.cumsum(sizes)], rows["part"].to_numpy(), percent))
 
     profiles = stored(docs.mapInArrow(profile, "doc_id long, n long, a long, b long, point binary, keys array<long>"), "profiles")
-    sent = profiles.where("doc_id is not null").select("doc_id", F.explode("keys").alias("key"))
+    sent = profiles.where("doc_id is not null").select("doc_id", "n", F.explode("keys").alias("key"))
     leaders = sent.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    members = stored(sent.join(leaders, "key").select("leader", "doc_id").distinct(), "members")
+    members = stored(sent.join(leaders, "key").select("leader", "doc_id", "n").distinct(), "members")
     points = profiles.where("size(keys) > 0").select("doc_id", "n", "point")
-    blocks = _dealt(members, F.lit(1), BLOCK_POINTS).join(points, "doc_id")
+    blocks = _dealt(members, F.greatest(F.lit(1), F.col("n") / (4 * _DIMENSIONS)), BLOCK_POINTS).join(points, ["doc_id", "n"])
     near = stored(blocks.groupBy("leader", "low", "high").applyInArrow(survivors, "a long, b long").distinct(), "survivors")
     groups = connected_components(_ends(near), near).select(F.col("label").alias("leader"), F.col("node").alias("doc_id"))
     blocks = _dealt(groups.join(points.groupBy("doc_id").agg(F.max("n").alias("n")), "doc_id"), F.col("n"), BLOCK_GRAMS).select("leader", "doc_id", "part", "low", "high")

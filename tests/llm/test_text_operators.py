@@ -87,8 +87,23 @@ def test_sets_of_millions_are_still_compared():
     grams = np.concatenate([np.arange(k, k + size, dtype=np.uint64) for k in (0, 9_000, 2 * size)])
     first = np.arange(4) * size
     assert jaccard_join.connect(grams, first, parts, 90).tolist() == [0, 0, 2]
-    points = np.full((3, 128), 255, np.uint8)
-    assert jaccard_join.candidates(points, np.array([size, size + 9_000, 2 * size]), parts, 90).tolist() == [0, 0, 2]
+    points, ends = np.full(3 * 128, 255, np.uint8), np.arange(4) * 128
+    assert jaccard_join.candidates(points, ends, np.array([900, 909, 1023]), parts, 95).tolist() == [0, 0, 2]
+
+
+@pytest.mark.parametrize("percent", [30, 80])
+def test_points_of_any_two_sizes_bound_their_overlap(percent):
+    rng = np.random.default_rng(percent)
+    sets = [np.unique(rng.integers(0, 2**50, n, dtype=np.uint64)) for n in (3, 200, 1000, 1023, 4000, 9000)]
+    sets += [np.unique(np.r_[x[: int(len(x) * share)], rng.integers(0, 2**50, int(len(x) * more), dtype=np.uint64)]) for x in sets for share, more in ((0.9, 0), (1, 0.2), (0.5, 0), (1, 1.5), (0.8, 0.1))]
+    first = np.r_[0, np.cumsum([len(x) for x in sets])]
+    label = np.arange(len(sets))
+    for a, b in combinations(range(len(sets)), 2):
+        both = len(np.intersect1d(sets[a], sets[b]))
+        if both * 100 >= percent * (len(sets[a]) + len(sets[b]) - both):
+            label[label == label[b]] = label[a]
+    found = jaccard_join.connect(np.concatenate(sets), first, np.zeros(len(sets), int), percent)
+    assert {tuple(np.flatnonzero(found == k)) for k in found} == {tuple(np.flatnonzero(label == k)) for k in label}
 
 
 def test_common_lines_go_whatever_the_batches(docs):
