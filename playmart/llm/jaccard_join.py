@@ -138,7 +138,7 @@ class CountTree:
                     yield a[new], b[new]
 
 
-def _merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+def merge_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Give the sets of each pair, and all that share their labels, one label."""
     while True:
         x, y = label[a], label[b]
@@ -193,7 +193,7 @@ def candidates(points: np.ndarray, ends: np.ndarray, sizes: np.ndarray, part: np
     """For each set of a block, a set of the group that links may lead to, by their points."""
     label = np.arange(len(sizes))
     for a, b in similar(points, ends, sizes, part, percent, label):
-        _merge(label, a, b)
+        merge_labels(label, a, b)
     return label
 
 
@@ -215,7 +215,7 @@ def connect(grams: np.ndarray, first: np.ndarray, part: np.ndarray, percent: int
             both = np.add.reduceat(held[gram[at]].astype(np.int64), ends - sizes[b])
             held[own] = False
             linked = b[both * 100 >= percent * (sizes[a] + sizes[b] - both)]
-            _merge(label, np.full(len(linked), a), linked)
+            merge_labels(label, np.full(len(linked), a), linked)
     return label
 
 
