@@ -6,10 +6,12 @@ columns from what it returns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm import chat, decontamination, html_text, jaccard_join, language_id, line_dedup, packing, quality_model, quality_rules, token_store
+from playmart.llm import chat, decontamination, html_text, jaccard_join, language_id, line_dedup, packing, quality_model, quality_rules, token_alignment, token_store, vector_links
 from playmart.llm.encoding import default_tokenizer
 from playmart.llm.tables import stored
 from playmart.session import new_work_dir
@@ -107,3 +109,15 @@ def conversations_by_participant(spark: SparkSession, folder: str) -> DataFrame:
 def texts_of_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every page, laid out as a reader sees it."""
     return read(spark, folder, "pages").select("page_id", "url", html_text.page_text(F.col("html")).alias("text"))
+
+
+def tokens_of_two_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in each document."""
+    path_a, path_b = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return token_alignment.align_tokens(read(spark, folder, "documents"), path_a, path_b, digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
+def links_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95, and whether it is the one to keep of its group."""
+    found = vector_links.linked_vectors(read(spark, folder, "embeddings"), cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.jaccard_join import merge_labels
-from playmart.llm.tables import stored
+from playmart.llm.tables import dealt, stored
 from playmart.llm.words import mix
 from playmart.operators.graph import connected_components
 
@@ -116,17 +116,6 @@ def _matrix_of_names(buckets: pa.Array) -> np.ndarray:
     return buckets.flatten().to_numpy().reshape(len(buckets), -1)
 
 
-def _dealt(members: DataFrame) -> DataFrame:
-    """Members of buckets that several vectors share, with `part`, `low` and `high`: those of
-    a block (bucket, low, high) fit a task, and each two members of a bucket share a block."""
-    parts = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    count = F.ceil(F.col("n") * 2 / BLOCK_VECTORS).cast("int")
-    parts = parts.select("bucket", F.when(count <= 2, 1).otherwise(count).alias("parts"))
-    dealt = members.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("a"), "parts").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other")
-
-
 def linked_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.998, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id) for every row of `vectors`.
 
@@ -169,7 +158,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.9
 
     names = stored(named.select("node", "a", "vector").mapInArrow(name, "node long, a long, buckets array<long>"), "buckets")
     members = names.select("node", "a", F.explode(F.array_distinct("buckets")).alias("bucket"))
-    blocks = _dealt(members).join(named.join(names, ["node", "a"]), ["node", "a"])
+    blocks = dealt(members, ["bucket"], "a", BLOCK_VECTORS).join(named.join(names, ["node", "a"]), ["node", "a"])
     found = stored(blocks.groupBy("bucket", "low", "high").applyInArrow(links, "a long, b long, links long"), "vector-links")
 
     edges = found.select("a", "b").where("a != b").distinct()
