@@ -35,12 +35,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
-def batches(docs: DataFrame, count: int = 4) -> list[DataFrame]:
-    """Parts of a table read from files, a group of its files each."""
+def batches(docs: DataFrame, count: int = 6) -> list[DataFrame]:
+    """Parts of a table read from files, a group of its files each. A table of fewer files is
+    small, and dealt by its ids."""
     files = sorted(docs.inputFiles())
-    if len(files) < 2:
-        return [docs]
-    return [docs.sparkSession.read.schema(docs.schema).parquet(*files[k::count]) for k in range(min(count, len(files)))]
+    if len(files) < count:
+        return [docs.where(F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(count)), F.lit(0)) == k) for k in range(count)]
+    return [docs.sparkSession.read.schema(docs.schema).parquet(*files[k::count]) for k in range(count)]
 
 
 def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:

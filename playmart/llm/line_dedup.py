@@ -89,11 +89,19 @@ def drop_common_lines(batches: list[DataFrame], least: int = 10, text: str = "te
         found = stored(batch.select(F.col(doc_id).alias("id"), F.explode(keys).alias("key")).where("key is not null"), "line-keys")
         runs.add(found.select("key"))
         held.append(found)
-    of_document = reduce(DataFrame.unionByName, held).join(runs.common(), "key").groupBy("id").agg(F.collect_set("key").alias("common"))
+    of_document = reduce(DataFrame.unionByName, held).join(runs.common(), "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    # A document of many common lines has them in short lists, by remainder, so that a line is looked up in one.
+    lists = F.ceil(F.sqrt(F.size("keys"))).cast("int")
+    of_document = of_document.select("id", F.transform(F.sequence(F.lit(0), lists - 1), lambda k: F.filter("keys", lambda key: F.pmod(key, lists) == k)).alias("common"))
     docs = reduce(DataFrame.unionByName, batches).select(F.struct("*").alias("doc"))
     joined = docs.join(of_document, docs["doc"][doc_id].eqNullSafe(of_document["id"]), "left")
     lines = lines_of(F.col("doc")[text])
-    left = F.when(F.col("common").isNull(), lines).otherwise(F.filter(lines, lambda line: ~F.coalesce(F.array_contains("common", line_key(lower_ascii(line))), F.lit(False))))
+
+    def is_common(line: Column) -> Column:
+        key = line_key(lower_ascii(line))
+        return F.coalesce(F.array_contains(F.get("common", F.pmod(key, F.size("common")).cast("int")), key), F.lit(False))
+
+    left = F.when(F.col("common").isNull(), lines).otherwise(F.filter(lines, lambda line: ~is_common(line)))
     parts = joined.select("doc", F.size(lines).alias("lines"), left.alias("left"))
     columns = [F.array_join("left", "\n").alias(c) if c == text else F.col("doc")[c].alias(c) for c in batches[0].columns if c != report]
     if report is not None:

@@ -187,7 +187,8 @@ def _cell_trees(words: DataFrame) -> dict[int, LetterTree]:
     sizes = {r.size: r.n for r in words.groupBy(F.length("word").alias("size")).agg(F.count("*").alias("n")).where(F.col("n") > CELL_WORDS).collect()}
     if not sizes:
         return {}
-    sample = [r.word for r in words.where(F.length("word").isin(*sizes)).orderBy(F.xxhash64("word"), "word").limit(SAMPLE_WORDS).select("word").collect()]
+    share = SAMPLE_WORDS / sum(sizes.values())
+    sample = [r.word for r in words.where(F.length("word").isin(*sizes) & (F.pmod(F.xxhash64("word"), F.lit(1 << 40)) < share * (1 << 40))).select("word").collect()]
     trees = {}
     for size, n in sizes.items():
         if own := [w for w in sample if len(w) == size]:

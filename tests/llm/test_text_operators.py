@@ -122,6 +122,20 @@ def test_common_lines_go_whatever_the_batches(docs):
         assert {r.doc_id: (r.text, *r.key) for r in kept} == want
 
 
+def test_later_batches_skip_what_merged_runs_know(spark):
+    runs = line_dedup.LineRuns(spark, least=2, fan_in=2)
+    for k in range(3):
+        runs.add(spark.createDataFrame([(1,), (1,), (10 + k,)], "key long"))
+    assert sorted(r.key for r in runs.levels[0][0].collect()) == [12]
+    assert [r.key for r in runs.common().collect()] == [1]
+
+
+def test_documents_of_many_common_lines(spark):
+    lines = [f"line {k}" for k in range(8000)]
+    docs = spark.createDataFrame([(k, "\n".join([*lines, f"own {k}"])) for k in range(10)], "doc_id long, text string")
+    assert {r.text for r in line_dedup.drop_common_lines([docs]).collect()} == {f"own {k}" for k in range(10)}
+
+
 def test_tokens_come_back_from_the_store(spark, docs):
     from tokenizers import Tokenizer
 
