@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart.plans.loads import fresh_warehouse, load_model, stage
+from playmart.session import new_work_dir
 from playmart.sources import landing, tables
 from playmart.warehouse import Warehouse
 
@@ -40,16 +41,18 @@ def quarantine_path(wh: Warehouse) -> str:
 def quarantine_and_stage(wh: Warehouse, lines: DataFrame, paths: list[str] | None = None) -> DataFrame:
     """Add this delivery's bad log lines to the quarantine table and stage its files without any.
 
-    A file held back is staged once it is delivered again without bad lines. Returns the
+    Each line is parsed once: the report and the staging read the stored result. A file held back is staged once it is delivered again without bad lines. Returns the
     quarantined lines of this delivery. ``paths`` lists a JSON path per staging column.
     """
-    mapping = landing.path_mapping(paths)
+    parsed = new_work_dir(wh.spark, "parsed-lines")
+    landing.validate_log_lines(lines, landing.path_mapping(paths)).drop("text").write.parquet(parsed)
+    checked = wh.spark.read.parquet(parsed)
     delivery = f"{quarantine_path(wh)}/{uuid.uuid4().hex[:12]}"
-    landing.quarantine_report(lines, mapping).write.parquet(delivery)
+    landing.quarantine_report(checked).write.parquet(delivery)
     bad = wh.spark.read.parquet(delivery)
-    good = lines.join(bad.select("file_path").distinct(), "file_path", "left_anti")
+    good = checked.join(bad.select("file_path").distinct(), "file_path", "left_anti")
     keep_source = "file_path" in wh.schema("staging", "events").names
-    stage(wh, events=landing.stage_log_lines(good, mapping, keep_source))
+    stage(wh, events=landing.stage_parsed_lines(good, keep_source))
     return bad
 
 

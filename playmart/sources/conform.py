@@ -30,33 +30,35 @@ def _fail(message: str) -> Column:
     return F.raise_error(F.lit(message))
 
 
-def _integral(c: Column, source: T.DataType, target: T.DataType, name: str, table: str) -> Column:
-    lo, hi = _RANGES[type(target)]
-    if isinstance(source, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        out_of_range = (c < F.lit(lo)) | (c > F.lit(hi))
-        return F.when(out_of_range, _fail(f"{table}.{name}: value out of range")).otherwise(c.cast(target))
-    if isinstance(source, T.StringType):
-        present = F.nullif(c, F.lit("")).isNotNull()
-        num = F.nullif(c, F.lit("")).try_cast("decimal(38,9)")
-    else:
-        d = c.cast("double")
-        present = c.isNotNull()
-        num = F.when(~F.isnan(d), c.try_cast("decimal(38,9)"))
-    bad_type = present & num.isNull()
-    fraction = num != F.floor(num)
-    out_of_range = (num < F.lit(lo)) | (num > F.lit(hi))
-    return (F.when(bad_type, _fail(f"{table}.{name}: not a number"))
-            .when(fraction, _fail(f"{table}.{name}: not an integer"))
-            .when(out_of_range, _fail(f"{table}.{name}: value out of range"))
-            .otherwise(num.cast(target)))
-
-
-def _double(c: Column, source: T.DataType, name: str, table: str) -> Column:
-    if isinstance(source, T.StringType):
-        text = F.nullif(c, F.lit(""))
-        num = text.try_cast("double")
-        return F.when(text.isNotNull() & num.isNull(), _fail(f"{table}.{name}: not a number")).otherwise(num)
-    return c.cast("double")
+#: A decimal number, as JSON writes it or quoted: no NaN, no infinity and no type letter.
+_NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+#: A number without exponent that has a fraction, however small.
+_FRACTION = r"^[^eE]*[.][0-9]*[1-9]"
+
+
+def number_problem(c: Column, source: T.DataType, target: T.DataType) -> Column:
+    """Why a value doesn't fit a numeric type, NULL if it does; a missing or empty one does."""
+    is_text, is_whole = isinstance(source, T.StringType), isinstance(target, tuple(_RANGES))
+    value = F.nullif(c, F.lit("")) if is_text else c
+    number = value.try_cast("double")
+    checks = [(~value.rlike(_NUMBER) | (F.abs(number) == float("inf")) if is_text else F.isnan(number) & F.lit(is_whole), "not a number")]
+    if is_whole:
+        lo, hi = _RANGES[type(target)]
+        exact = value.try_cast("decimal(38,9)")
+        if not isinstance(source, tuple(_RANGES)):
+            checks.append((value.rlike(_FRACTION) & ~value.rlike("[eE]") | (exact != F.floor(exact)) if is_text else number != F.floor(number), "not an integer"))
+        checks.append((exact.isNull() | (exact < F.lit(lo)) | (exact > F.lit(hi)), "value out of range"))
+    problem = F.lit(None).cast("string")
+    for bad, message in reversed(checks):
+        problem = F.when(bad, F.lit(message)).otherwise(problem)
+    return F.when(value.isNotNull(), problem)
+
+
+def _number(c: Column, source: T.DataType, target: T.DataType, name: str, table: str) -> Column:
+    problem = number_problem(c, source, target)
+    value = F.nullif(c, F.lit("")) if isinstance(source, T.StringType) else c
+    cast = value.try_cast("decimal(38,9)").cast(target) if isinstance(target, tuple(_RANGES)) else value.cast("double")
+    return F.when(problem.isNotNull(), F.raise_error(F.concat(F.lit(f"{table}.{name}: "), problem))).otherwise(cast)
 
 
 def _string(c: Column, source: T.DataType, limit: int | None, name: str, table: str) -> Column:
@@ -73,10 +75,8 @@ def conform_column(df: DataFrame, field: T.StructField, table: str, source_name:
     c = F.col(src)
     source = df.schema[src].dataType
     target = field.dataType
-    if isinstance(target, (T.ShortType, T.IntegerType, T.LongType)):
-        value = _integral(c, source, target, field.name, table)
-    elif isinstance(target, T.DoubleType):
-        value = _double(c, source, field.name, table)
+    if isinstance(target, (*_RANGES, T.DoubleType)):
+        value = _number(c, source, target, field.name, table)
     elif isinstance(target, T.StringType):
         value = _string(c, source, field.metadata.get("max_bytes"), field.name, table)
     else:
@@ -111,20 +111,8 @@ def check_required(df: DataFrame, schema: T.StructType, table: str) -> DataFrame
 # ---------------------------------------------------------------- validation without failing
 
 def bad_type_flag(c: Column, source: T.DataType, target: T.DataType) -> Column:
-    """True when a non-empty value does not convert to ``target`` (as ``conform`` would reject)."""
-    if isinstance(target, (T.ShortType, T.IntegerType, T.LongType)):
-        lo, hi = _RANGES[type(target)]
-        if isinstance(source, T.StringType):
-            text = F.nullif(c, F.lit(""))
-            num = text.try_cast("decimal(38,9)")
-            return F.coalesce(text.isNotNull() & (num.isNull() | (num != F.floor(num)) | (num < F.lit(lo))
-                                                   | (num > F.lit(hi))), F.lit(False))
-        return F.coalesce((c.cast("double") != F.floor(c.cast("double"))) | (c < F.lit(lo)) | (c > F.lit(hi)),
-                          F.lit(False))
-    if isinstance(target, T.DoubleType) and isinstance(source, T.StringType):
-        text = F.nullif(c, F.lit(""))
-        return F.coalesce(text.isNotNull() & (text.try_cast("double").isNull() | text.rlike("[dDfF]$")), F.lit(False))
-    return F.lit(False)
+    """True when a value does not convert to ``target``, by the very check of ``conform``."""
+    return number_problem(c, source, target).isNotNull() if isinstance(target, (*_RANGES, T.DoubleType)) else F.lit(False)
 
 
 def too_long_flag(c: Column, field: T.StructField) -> Column:

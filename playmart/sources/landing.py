@@ -6,9 +6,9 @@ variant type (``try_parse_json``) and each staging column is taken with
 as every other staging path, so quoted numbers and ``""`` in numeric columns are
 accepted and a value that does not fit fails.
 
-Spark's JSON parsers silently keep only the first of several objects written on one
-line, so a line also has to pass a structural check: with string literals blanked out
-and nested objects folded, exactly one object must remain. Blank lines are skipped.
+Spark's JSON parsers silently keep only the first of several values written on one line.
+A line is therefore parsed as the first element of an array whose second is the line's own
+hash: only if that comes next was the line exactly one value. Blank lines are skipped.
 
 ``stage_log_lines`` and ``stage_song_files`` fail the whole load on any bad value;
 ``validate_log_lines`` instead labels each bad line with its first problem, so a
@@ -63,24 +63,24 @@ def parse_lines(lines: DataFrame, schema: T.StructType, paths: dict[str, str] |
     """Non-blank lines with ``_malformed``, ``_f`` (one string per staging column) and,
     if asked, ``reason`` (see :func:`first_problem`).
 
-    A good line holds exactly one JSON object, so it is read as an array of one element.
-    Parsing and every value extraction happen inside one lambda over the parsed variant,
+    A good line holds exactly one JSON object. Parsing and every value extraction happen inside one lambda over the parsed variant,
     so the JSON is parsed once per line even where the optimizer copies the expression
     (for instance into a filter on ``reason`` pushed below this projection).
     """
     paths = paths or default_paths(schema)
+    line_hash = F.xxhash64("text").cast("string")
 
     def build(line: Column) -> Column:
         v = F.try_variant_get(line, "$[0]", "variant")
-        objects = F.try_variant_get(line, "$", "array<map<string,variant>>")
-        malformed = F.coalesce((F.size(objects) != 1) | objects[0].isNull(), F.lit(True))
+        alone = F.try_variant_get(line, "$[1]", "string") == line_hash
+        malformed = ~F.coalesce(alone & F.ltrim(F.col("text"), F.lit(" \t\r\n")).startswith("{"), F.lit(False))
         values = {f.name: F.try_variant_get(v, paths[f.name], "string") for f in schema.fields}
         parts = [malformed.alias("_malformed"), F.struct(*[c.alias(n) for n, c in values.items()]).alias("_f")]
         if with_reason:
             parts.append(first_problem(malformed, values, schema).alias("reason"))
         return F.struct(*parts)
 
-    parsed = F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit("]")))), build)[0]
+    parsed = F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit(',"'), line_hash, F.lit('"]')))), build)[0]
     out = lines.where(~is_blank_line()).withColumn("_p", parsed)
     cols = ["_malformed", "_f"] + (["reason"] if with_reason else [])
     return out.select(*lines.columns, *[F.col("_p")[c].alias(c) for c in cols])
@@ -105,9 +105,9 @@ def validate_log_lines(lines: DataFrame, paths: dict[str, str] | None = None) ->
     return parse_lines(lines, schemas.STAGING_EVENTS, paths, with_reason=True)
 
 
-def quarantine_report(lines: DataFrame, paths: dict[str, str] | None = None) -> DataFrame:
-    """Bad lines with their reason and the number of bad lines in the same file."""
-    bad = validate_log_lines(lines, paths).where(F.col("reason").isNotNull())
+def quarantine_report(checked: DataFrame) -> DataFrame:
+    """Bad lines of :func:`validate_log_lines` and the number of bad lines in the same file."""
+    bad = checked.where(F.col("reason").isNotNull())
     per_file = bad.groupBy("file_path").agg(F.count(F.lit(1)).alias("bad_lines_in_file"))
     return bad.join(per_file, "file_path").select("file_path", "line_no", "reason", "bad_lines_in_file")
 
@@ -125,8 +125,12 @@ def stage_log_lines(lines: DataFrame, paths: dict[str, str] | None = None, keep_
 
     With ``keep_source`` the rows also carry the ``file_path`` and ``line_no`` they came from.
     """
-    parsed = _guarded(parse_lines(lines, schemas.STAGING_EVENTS, paths), schemas.STAGING_EVENTS,
-                      "staging.events: malformed JSON line")
+    return stage_parsed_lines(parse_lines(lines, schemas.STAGING_EVENTS, paths), keep_source)
+
+
+def stage_parsed_lines(parsed: DataFrame, keep_source: bool = False) -> DataFrame:
+    """As :func:`stage_log_lines`, from lines that :func:`parse_lines` has parsed."""
+    parsed = _guarded(parsed, schemas.STAGING_EVENTS, "staging.events: malformed JSON line")
     cols = [conform_column(parsed, f, "staging.events") for f in schemas.STAGING_EVENTS.fields]
     return parsed.select(*(["file_path", "line_no"] if keep_source else []), *cols)
 

@@ -29,7 +29,7 @@ from playmart.plans import model
 from playmart.session import new_work_dir
 from playmart.sources import landing
 from playmart.sources.conform import check_required, conform_song_records
-from playmart.warehouse import Warehouse, path_exists
+from playmart.warehouse import Warehouse, _fs_path, path_exists
 
 LATENESS = "11 days"
 # Events at most 30 minutes apart share a session; the window end is exclusive.
@@ -37,12 +37,18 @@ SESSION_GAP = "1800001 milliseconds"
 
 
 def table_stream(spark: SparkSession, folder: str, glob: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming read of the Parquet files in ``folder`` matching ``glob``."""
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """A streaming read of the Parquet files in ``folder`` matching ``glob``.
+
+    If ``glob`` names a folder there, a table of several files, it is read as a whole.
+    """
+    fs, path = _fs_path(spark, f"{folder}/{glob}")
+    options = {"pathGlobFilter": glob}
+    if "*" not in glob and fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        folder, options = f"{folder}/{glob}", {}
+    schema = spark.read.options(**options).parquet(folder).schema
     if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+        options["maxFilesPerTrigger"] = files_per_trigger
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 def with_event_time(df: DataFrame) -> DataFrame:
@@ -193,9 +199,9 @@ def stream_stage_log_lines(spark: SparkSession, folder: str, glob: str, work: st
 
     def stage_batch(batch: DataFrame, batch_id: int) -> None:
         checked = landing.validate_log_lines(batch).persist()
-        good = checked.where(F.col("reason").isNull()).select(*landing.LINE_COLUMNS)
+        good = checked.where(F.col("reason").isNull())
         bad = checked.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason")
-        landing.stage_log_lines(good, keep_source=True).write.mode("overwrite").parquet(
+        landing.stage_parsed_lines(good, keep_source=True).write.mode("overwrite").parquet(
             f"{staged_dir}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_dir}/batch={batch_id}")
         checked.unpersist()

@@ -69,7 +69,7 @@ def test_bad_log_line_fails_the_load_and_is_quarantined(spark, tmp_path, bad):
     lines = landing.read_landing_files(spark, str(root))
     with pytest.raises(Exception, match="staging.events"):
         landing.stage_log_lines(lines).collect()
-    report = landing.quarantine_report(lines).collect()
+    report = landing.quarantine_report(landing.validate_log_lines(lines)).collect()
     assert [(r.line_no, r.bad_lines_in_file) for r in report] == [(2, 1)]
 
 
@@ -86,7 +86,7 @@ def test_reasons_in_order(spark):
         ("f", 1, '{"ts":1'), ("f", 2, json.dumps({**PLAY, "userId": "abc", "gender": "é"})),
         ("f", 3, json.dumps({**PLAY, "level": "x" * 11})), ("f", 4, "   "), ("f", 5, json.dumps(PLAY))],
         "file_path string, line_no long, text string")
-    got = {r.line_no: r.reason for r in landing.quarantine_report(lines).collect()}
+    got = {r.line_no: r.reason for r in landing.quarantine_report(landing.validate_log_lines(lines)).collect()}
     assert got == {1: "malformed", 2: "bad_type", 3: "too_long"}
     assert landing.validate_log_lines(lines).where(F.col("line_no") == 4).count() == 0
 

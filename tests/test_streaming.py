@@ -87,3 +87,30 @@ def test_late_row_monitor_sees_late_rows(spark, replay):
     rows = got.collect()
     assert len({r.batch_id for r in rows}) >= 6
     assert sum(r.late_rows for r in rows) > 0
+
+
+@pytest.fixture(scope="module")
+def table_of_files(replay):
+    """The replay's log and landing lines as tables that are folders of several files."""
+    _, out = replay
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for table, prefix in (("play_log", "part-"), ("landing_lines", "lines-"), ("song_records", "")):
+        os.mkdir(os.path.join(folder, f"{table}.parquet"))
+        names = [x for x in os.listdir(out) if prefix and x.startswith(prefix)]
+        for name in names:
+            pd.read_parquet(os.path.join(out, name)).to_parquet(os.path.join(folder, f"{table}.parquet", name), index=False)
+    songs = pd.read_parquet(os.path.join(data_dir("sf0.001"), "song_records.parquet"))
+    songs.to_parquet(os.path.join(folder, "song_records.parquet", "songs.parquet"), index=False)
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    jobs.run_stream_plays_per_hour, jobs.run_stream_songplays, jobs.run_stream_session_windows, jobs.run_stream_hourly_top_songs,
+    jobs.run_stream_stage_log_lines, jobs.run_stream_user_level_upsert, jobs.run_stream_late_row_monitor,
+])
+def test_streams_read_tables_of_several_files(spark, replay, table_of_files, job):
+    found = job(spark, table_of_files).count()
+    if job is jobs.run_stream_late_row_monitor:  # it also counts the file that came twice
+        assert found > 0
+    else:
+        assert found == job(spark, replay[0]).count() > 0
