@@ -106,6 +106,18 @@ def run_quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_and_stage(wh, log_lines(tables.landing_lines(spark, data_dir)))
 
 
+def landing_schema_drift(lines: DataFrame) -> DataFrame:
+    """Per source, JSON key and type of its values: lines, files, and the first and last file."""
+    found = landing.keys_and_types(lines.select("source", "file_path", "text"))
+    per_file = found.groupBy("source", "key_name", "json_type", "file_path").agg(F.count("*").alias("lines"))
+    return per_file.groupBy("source", "key_name", "json_type").agg(
+        F.sum("lines").alias("lines"), F.count("*").alias("files"), F.min("file_path").alias("first_file"), F.max("file_path").alias("last_file"))
+
+
+def run_landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing_schema_drift(tables.landing_lines(spark, data_dir))
+
+
 def run_etl_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage log files (quarantining bad lines) and song files, then load the five model tables.
 

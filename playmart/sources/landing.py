@@ -58,6 +58,35 @@ def is_blank_line() -> Column:
     return F.trim(F.col("text"), F.lit(" \t\n\x0b\f\r")) == F.lit("")
 
 
+def _with_hash(text: Column) -> Column:
+    """The text as first element of an array, parsed; the second is the text's hash."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.xxhash64(text).cast("string"), F.lit('"]')))
+
+
+def _is_object(text: Column, parsed: Column) -> Column:
+    """Whether a text that ``_with_hash`` parsed is exactly one JSON object."""
+    alone = F.try_variant_get(parsed, "$[1]", "string") == F.xxhash64(text).cast("string")
+    return F.coalesce(alone & F.ltrim(text, F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+
+
+def keys_and_types(lines: DataFrame) -> DataFrame:
+    """One row per key of each line that is one JSON object, with the type of its value.
+
+    ``json_type`` is string, number, boolean, null, object or array. Keys of nested objects
+    don't count. An object that repeats a key gives no rows.
+    """
+    spark = lines.sparkSession
+    objects = lines.withColumn("_parsed", _with_hash(F.col("text"))).where(_is_object(F.col("text"), F.col("_parsed")))
+    objects = objects.select(*lines.columns, F.try_variant_get("_parsed", "$[0]", "variant").alias("_object"))
+    entries = objects.lateralJoin(spark.tvf.variant_explode(F.col("_object").outer()))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    json_type = F.lit("number")
+    for name, value in names.items():
+        json_type = F.when(kind == name, F.lit(value)).otherwise(json_type)
+    return entries.select(*lines.columns, F.col("key").alias("key_name"), json_type.alias("json_type"))
+
+
 def parse_lines(lines: DataFrame, schema: T.StructType, paths: dict[str, str] | None = None,
                 with_reason: bool = False) -> DataFrame:
     """Non-blank lines with ``_malformed``, ``_f`` (one string per staging column) and,
@@ -68,19 +97,17 @@ def parse_lines(lines: DataFrame, schema: T.StructType, paths: dict[str, str] |
     (for instance into a filter on ``reason`` pushed below this projection).
     """
     paths = paths or default_paths(schema)
-    line_hash = F.xxhash64("text").cast("string")
 
     def build(line: Column) -> Column:
         v = F.try_variant_get(line, "$[0]", "variant")
-        alone = F.try_variant_get(line, "$[1]", "string") == line_hash
-        malformed = ~F.coalesce(alone & F.ltrim(F.col("text"), F.lit(" \t\r\n")).startswith("{"), F.lit(False))
+        malformed = ~_is_object(F.col("text"), line)
         values = {f.name: F.try_variant_get(v, paths[f.name], "string") for f in schema.fields}
         parts = [malformed.alias("_malformed"), F.struct(*[c.alias(n) for n, c in values.items()]).alias("_f")]
         if with_reason:
             parts.append(first_problem(malformed, values, schema).alias("reason"))
         return F.struct(*parts)
 
-    parsed = F.transform(F.array(F.try_parse_json(F.concat(F.lit("["), F.col("text"), F.lit(',"'), line_hash, F.lit('"]')))), build)[0]
+    parsed = F.transform(F.array(_with_hash(F.col("text"))), build)[0]
     out = lines.where(~is_blank_line()).withColumn("_p", parsed)
     cols = ["_malformed", "_f"] + (["reason"] if with_reason else [])
     return out.select(*lines.columns, *[F.col("_p")[c].alias(c) for c in cols])

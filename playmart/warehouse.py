@@ -56,6 +56,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     written: dict[tuple[str, str], list[str]] = field(default_factory=dict, init=False, repr=False)
+    made: set[str] = field(default_factory=set, init=False, repr=False)
     names: dict[str, str] = field(default_factory=lambda: {"staging": "staging", "model": "model"})
 
     def folder(self, namespace: str, table: str) -> str:
@@ -140,6 +141,7 @@ class Warehouse:
         if spread:
             out = out.hint("rebalance")
         part = uuid.uuid4().hex[:12]
+        self.made.add(f"{self.folder(namespace, table)}/{part}")
         out.write.parquet(f"{self.folder(namespace, table)}/{part}")
         kept = [x for x in self.parts(namespace, table) if not batch or x[1] != batch]
         self._switch(namespace, table, [*kept, (part, batch)])
@@ -151,6 +153,7 @@ class Warehouse:
         """
         cols = schemas.column_names(self.schema(namespace, table))
         folder, part = self.folder(namespace, table), uuid.uuid4().hex[:12]
+        self.made.add(f"{folder}/{part}")
         df.select(*cols).write.parquet(f"{folder}/{part}")
         self._switch(namespace, table, [(part, "")])
         versions = self.written.setdefault((namespace, table), [])
@@ -159,6 +162,21 @@ class Warehouse:
             remove_own_path(self.spark, old)
         del versions[:-2]
 
+    def purge(self, namespace: str, table: str) -> list[str]:
+        """Delete all folders of a table that it no longer reads, if this object wrote them.
+
+        Returns the others, which only their owner should delete.
+        """
+        folder, current = self.folder(namespace, table), {part for part, _ in self.parts(namespace, table)}
+        fs, path = _fs_path(self.spark, folder)
+        names = [x.getPath().getName() for x in fs.listStatus(path) if x.isDirectory()]
+        old = [f"{folder}/{name}" for name in names if name not in current]
+        for part in old:
+            if part in self.made:
+                remove_own_path(self.spark, part)
+        self.written.pop((namespace, table), None)
+        return [part for part in old if part not in self.made]
+
     def keep_versions(self) -> None:
         """Leave all versions written so far in place, for readers of the tables as they are."""
         self.written.clear()

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from playmart_testing import assert_same_rows, data_dir, duck, rows_of
 from playmart import schemas
@@ -130,3 +134,27 @@ def test_restart_reaches_uninterrupted_model(spark):
     rows = loads.run_etl_restart_after_failure(spark, data_dir("sf0.001")).collect()
     assert len(rows) == len(schemas.STAGING_TABLES) + len(schemas.MODEL_TABLES)
     assert all(r.same for r in rows)
+
+
+def test_recommendations_follow_taste(spark):
+    """Listeners, made up here, of three groups that share no songs."""
+    rng = random.Random(8)
+    rows = []
+    for user in range(1, 46):
+        for song in rng.sample(range(40), 18 + user % 5):
+            rows += [(str(user), "NextSong", f"song {user % 3}-{song}", "artist", 1_740_000_000_000 + song)] * rng.randint(1, 3)
+    found = ml.recommend_songs(spark.createDataFrame(rows, "userId string, page string, song string, artist string, ts long")).collect()
+    assert len(found) == 45 * 10 == len({(r.user_id, r.rank) for r in found})
+    assert sum(r.song.startswith(f"song {r.user_id % 3}-") for r in found) >= 0.9 * len(found)
+    assert not {(str(r.user_id), r.song) for r in found} & {(r[0], r[2]) for r in rows}
+
+
+def test_churn_is_learned_from_earlier_cancellations(spark):
+    """Users, made up here, of whom only some with many events cancelled, all before the cutoff."""
+    at = ml.MARCH_2025_MS - 50 * 86_400_000
+    rows = [(str(u), "Home", at + k * 3_600_000) for u in range(1, 61) for k in range(u)]
+    rows += [(str(u), "Cancellation Confirmation", ml.MARCH_2025_MS - u * 3_600_000) for u in range(45, 60, 2)]
+    log = spark.createDataFrame(rows, "userId string, page string, ts long").withColumns({c: F.lit(None).cast(t) for c, t in (("sessionId", "long"), ("registration", "double"), ("level", "string"), ("length", "double"))})
+    scores = {r.user_id: r.score for r in ml.predict_churn(log).collect()}
+    assert set(scores) == set(range(1, 45, 2))
+    assert scores[43] > scores[1] and scores[1] != pytest.approx(math.log(2) / (1 + math.log(2)))
