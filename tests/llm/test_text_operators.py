@@ -7,6 +7,7 @@ All texts here are made up for the tests.
 import os
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -270,6 +271,38 @@ def test_closed_drawings_hide_nothing_else(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<pre><span>x = 1</span>\n<span>y = 2</span></pre>z", "x = 1\ny = 2\n\nz"), ("a<pre>\r\n\r\n b\r\n\r\n  c\r\n</pre>", "a\n\n b\n\n  c"),
+    ("<pre>a<br>b\n\n<b>c</b></pre>", "a\nb\n\nc"),
+])
+def test_lines_of_code_stay_apart(html, text):
+    assert visible_text(html) == text
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("<div data-x=it's>Hello</div><p>World</p>", "Hello\n\nWorld"), ("<div it's>a</div>b", "a\nb"), ('<a href=/q?x="y>link</a> b', "link b"),
+    ("<a title = 'x > y'>link</a>", "link"), ('<a title="', ""),
+])
+def test_a_quote_opens_a_value_only_after_an_equals_sign(html, text):
+    assert visible_text(html) == text
+
+
+@pytest.mark.parametrize(("rows", "text"), [
+    ("<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e", "a  b  c\n   d  e"), ("<tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d", "a  b\n   c\n   d"),
+    ("<tr><td colspan=2>wide<td>x<tr><td>a<td>b<td>c", "wide  x\na  b  c"), ("<tr><td colspan='900'>a<td>b", "a  b"),
+    ("<tr><td>a<td rowspan=2>b<td>c<tr><td>d<td>e<tr><td>f<td>g<td>h", "a  b  c\nd     e\nf  g  h"), ("<tr><td colspan=x rowspan=-1>a<td>b", "a  b"),
+])
+def test_cells_stand_under_their_columns(rows, text):
+    assert visible_text(f"<table>{rows}</table>") == text
+
+
+@pytest.mark.parametrize("html", ["<div>" * 100_000 + "deep", "<p><button>" + "<div>" * 100_000 + "deep", "<b><table><td>" + "<i>" * 50_000 + "</b>" * 50_000 + "deep"])
+def test_deep_pages_take_time_in_proportion(html):
+    start = time.process_time()
+    assert visible_text(html) == "deep"
+    assert time.process_time() - start < 20  # about a second; a scan of all open elements for each tag takes minutes
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     assert not jaccard_join.near_copies(empty).collect()
     assert not line_dedup.drop_common_lines([empty]).collect()
