@@ -8,6 +8,7 @@ DataFrame plan: a left anti join for "insert where absent", one full outer join
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def changed(old: Sequence[Column], new: Sequence[Column]) -> Column:
 
 def merge_dimension(target: DataFrame, incoming: DataFrame, key: str, columns: Sequence[str],
                     overwrite: Sequence[str] = (), patch: Sequence[str] = (),
-                    run_col: str | None = None, run: int | None = None) -> DataFrame:
+                    run_col: str | None = None, run: int | None = None, only_changes: bool = False) -> DataFrame:
     """Insert unseen keys and update known ones, in one full outer join.
 
     * ``overwrite`` columns take the incoming value when any of them differs (both
@@ -53,11 +54,12 @@ def merge_dimension(target: DataFrame, incoming: DataFrame, key: str, columns: S
     * all other columns keep their stored value.
 
     A new key takes every column from ``incoming``; ``run_col`` records the run that
-    inserted it.
+    inserted it. With ``only_changes`` the result holds just the rows inserted or altered,
+    with the stored values they replace in ``old`` (NULL for a new key).
     """
     t = target.select(key, *columns, *([run_col] if run_col else [])).withColumn("_in_t", F.lit(True))
     s = incoming.select(F.col(key), *[F.col(c).alias(f"_n_{c}") for c in columns])
-    j = t.join(s, key, "full_outer")
+    j = t.join(s, key, "right_outer" if only_changes else "full_outer")
     is_new = F.col("_in_t").isNull()
     out = [F.col(key)]
     if overwrite:
@@ -76,6 +78,10 @@ def merge_dimension(target: DataFrame, incoming: DataFrame, key: str, columns: S
         out.append(F.when(is_new, new).otherwise(keep).alias(c))
     if run_col:
         out.append(F.when(is_new, F.lit(run)).otherwise(F.col(run_col)).cast("int").alias(run_col))
+    if only_changes:
+        merged = j.select(*out, F.when(~is_new, F.struct(*columns)).alias("old"))
+        same = [F.col(c).eqNullSafe(F.col(f"old.{c}")) for c in [*overwrite, *patch]]
+        return merged.where(F.col("old").isNull() | ~reduce(Column.__and__, same, F.lit(True)))
     return j.select(*out)
 
 

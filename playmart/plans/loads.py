@@ -3,9 +3,9 @@
 A run appends the batch to staging, then
 
 1. appends new fact rows (distinct plays resolved to songs, less those stored),
-2. rewrites users (insert unseen, update level),
-3. rewrites songs (insert unseen, update duration),
-4. rewrites artists (insert unseen, patch place columns),
+2. upserts users (insert unseen, update level),
+3. upserts songs (insert unseen, update duration),
+4. upserts artists (insert unseen, patch place columns),
 5. appends calendar rows for unseen timestamps.
 
 Each table is written by one Spark job, so each is all-or-nothing; a failed run leaves
@@ -28,6 +28,8 @@ from playmart.sources.conform import conform_play_log, conform_song_records
 from playmart.warehouse import Warehouse, _fs_path, path_exists
 
 LOAD_STEPS = ["songplays", "users", "songs", "artists", "time"]
+# The dimensions that are updated in place, with their keys.
+UPSERTS = {"users": ("user_id", model.upsert_users), "songs": ("song_id", model.upsert_songs), "artists": ("artist_id", model.upsert_artists)}
 
 
 class AuditedWarehouse(Warehouse):
@@ -77,12 +79,10 @@ def load_step(wh: Warehouse, step: str, run: int | None = None, batch: str = "")
         if rc:
             rows = rows.withColumn(rc, F.lit(run).cast("int"))
         wh.append("model", "time", rows, batch=batch)
-    elif step == "users":
-        wh.rewrite("model", "users", model.upsert_users(events, wh.table("model", "users"), run, rc))
-    elif step == "songs":
-        wh.rewrite("model", "songs", model.upsert_songs(songs, wh.table("model", "songs"), run, rc))
-    elif step == "artists":
-        wh.rewrite("model", "artists", model.upsert_artists(songs, wh.table("model", "artists"), run, rc))
+    elif step in UPSERTS:
+        key, upsert = UPSERTS[step]
+        changes = upsert(events if step == "users" else songs, wh.table("model", step), run, rc, only_changes=True)
+        wh.apply_changes("model", step, key, changes, label=str(run or batch))
     else:
         raise ValueError(f"unknown load step {step!r}")
 

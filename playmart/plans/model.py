@@ -158,6 +158,8 @@ def load_time(staged_events: DataFrame, time: DataFrame | None = None) -> DataFr
 
 
 # ---------------------------------------------------------------- dimensions
+# Each upsert gives the whole table after the load, or with `only_changes` the rows that it
+# inserts or alters (see merge_dimension).
 
 def user_rows(staged_events: DataFrame) -> DataFrame:
     latest = latest_user_events(staged_events)
@@ -180,32 +182,33 @@ def artist_rows(staged_songs: DataFrame) -> DataFrame:
 
 
 def upsert_users(staged_events: DataFrame, users: DataFrame | None = None, run: int | None = None,
-                 run_col: str | None = None) -> DataFrame:
+                 run_col: str | None = None, only_changes: bool = False) -> DataFrame:
     """The users table after the load: unseen users inserted, only ``level`` updated."""
     incoming = user_rows(staged_events)
     if users is None:
         return incoming if run_col is None else incoming.withColumn(run_col, F.lit(run).cast("int"))
     cols = ["first_name", "last_name", "gender", "level"]
-    merged = merge_dimension(users, incoming, "user_id", cols, overwrite=["level"], run_col=run_col, run=run)
+    merged = merge_dimension(users, incoming, "user_id", cols, overwrite=["level"], run_col=run_col, run=run, only_changes=only_changes)
     return merged
 
 
 def upsert_songs(staged_songs: DataFrame, songs: DataFrame | None = None, run: int | None = None,
-                 run_col: str | None = None) -> DataFrame:
+                 run_col: str | None = None, only_changes: bool = False) -> DataFrame:
     """The songs table after the load: unseen songs inserted, only ``duration`` updated."""
     incoming = song_rows(staged_songs)
     if songs is None:
         return incoming if run_col is None else incoming.withColumn(run_col, F.lit(run).cast("int"))
     cols = ["title", "artist_id", "year", "duration"]
-    return merge_dimension(songs, incoming, "song_id", cols, overwrite=["duration"], run_col=run_col, run=run)
+    return merge_dimension(songs, incoming, "song_id", cols, overwrite=["duration"], run_col=run_col, run=run,
+                           only_changes=only_changes)
 
 
 def upsert_artists(staged_songs: DataFrame, artists: DataFrame | None = None, run: int | None = None,
-                   run_col: str | None = None) -> DataFrame:
+                   run_col: str | None = None, only_changes: bool = False) -> DataFrame:
     """The artists table after the load: unseen artists inserted; place columns patched."""
     incoming = artist_rows(staged_songs)
     if artists is None:
         return incoming if run_col is None else incoming.withColumn(run_col, F.lit(run).cast("int"))
     cols = ["name", "location", "latitude", "longitude"]
     return merge_dimension(artists, incoming, "artist_id", cols, patch=["location", "latitude", "longitude"],
-                           run_col=run_col, run=run)
+                           run_col=run_col, run=run, only_changes=only_changes)

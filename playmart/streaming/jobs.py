@@ -236,9 +236,9 @@ def stream_user_level_upsert(spark: SparkSession, folder: str, glob: str, work:
         incoming = batch.select(F.col("userId").cast("int").alias("user_id"), F.col("best.f").alias("first_name"),
                                 F.col("best.h").alias("last_name"), F.col("best.j").alias("gender"),
                                 F.col("best.d").alias("level"))
-        merged = merge_dimension(wh.table("model", "users"), incoming, "user_id",
-                                 ["first_name", "last_name", "gender", "level"], overwrite=["level"])
-        wh.rewrite("model", "users", merged)
+        changes = merge_dimension(wh.table("model", "users"), incoming, "user_id",
+                                  ["first_name", "last_name", "gender", "level"], overwrite=["level"], only_changes=True)
+        wh.apply_changes("model", "users", "user_id", changes, label=str(batch_id))
 
     _run(spark, latest.writeStream.outputMode("update").foreachBatch(upsert), f"{work}/checkpoint")
     return wh.table("model", "users")

@@ -7,7 +7,10 @@ Each table is a folder of Parquet files with the declared schema. The operations
 * ``reset_tables`` drops and recreates tables for a full refresh;
 * ``append`` adds rows through the table's column list (by name, never by position);
 * ``rewrite`` replaces a table with rows that may be computed from it;
-* ``publish_views`` names all tables for plain SQL, such as ``model.songplays``;
+* ``apply_changes`` inserts and replaces rows by key, writing only the buckets of keys that
+  hold them, and keeps the changes as the table's log;
+* ``publish_views`` names all tables for plain SQL, such as ``model.songplays``; later writes
+  keep these names up to date;
 * ``write_layout`` writes with an even spread, a sort for range scans, or buckets for
   co-located joins.
 
@@ -24,6 +27,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playmart import schemas
@@ -51,10 +55,16 @@ def remove_own_path(spark: SparkSession, path: str) -> None:
 
 @dataclass
 class Warehouse:
-    """Tables of one warehouse root. ``names`` maps namespace to its folder name."""
+    """Tables of one warehouse root. ``names`` maps namespace to its folder name.
+
+    ``buckets`` is the number of parts that keyed changes deal a table into; a change of it
+    takes effect with a table's next changes, which then write the whole table.
+    """
 
     spark: SparkSession
     root: str
+    buckets: int = 16
+    replaced: dict[tuple[str, str], list[str]] = field(default_factory=dict, init=False, repr=False)
     written: dict[tuple[str, str], list[str]] = field(default_factory=dict, init=False, repr=False)
     made: set[str] = field(default_factory=set, init=False, repr=False)
     names: dict[str, str] = field(default_factory=lambda: {"staging": "staging", "model": "model"})
@@ -64,6 +74,10 @@ class Warehouse:
 
     def parts(self, namespace: str, table: str) -> list[tuple[str, str]]:
         """The folders that hold the table's rows, each with the batch it was written for."""
+        return [x for x in self._listed(namespace, table) if not x[0].endswith("/changes")]
+
+    def _listed(self, namespace: str, table: str) -> list[tuple[str, str]]:
+        """All current folders of the table: those of its rows and those of its change log."""
         fs, current = _fs_path(self.spark, f"{self.folder(namespace, table)}/_current")
         if not fs.exists(current):
             return []
@@ -86,6 +100,8 @@ class Warehouse:
         options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE
         hadoop.FileContext.getFileContext(draft.toUri(), self.spark.sparkContext._jsc.hadoopConfiguration()).rename(draft, current, options)
+        if self._is_published(namespace, table):
+            self._publish(namespace, table)
 
     def schema(self, namespace: str, table: str) -> T.StructType:
         return NAMESPACES[namespace][table]
@@ -95,9 +111,11 @@ class Warehouse:
 
     def table(self, namespace: str, table: str, without: str | None = None) -> DataFrame:
         """The table's rows, less those of the batch ``without``; a table never written is empty."""
+        return self._rows(namespace, table, [part for part, batch in self.parts(namespace, table) if not without or batch != without])
+
+    def _rows(self, namespace: str, table: str, parts: list[str]) -> DataFrame:
         schema = self.schema(namespace, table)
-        folder = self.folder(namespace, table)
-        paths = [f"{folder}/{part}" for part, batch in self.parts(namespace, table) if not without or batch != without]
+        paths = [f"{self.folder(namespace, table)}/{part}" for part in parts]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     # ------------------------------------------------------------ DDL
@@ -118,16 +136,30 @@ class Warehouse:
         return [(ns, t) for ns, ts in NAMESPACES.items() for t in ts]
 
     def publish_views(self) -> list[str]:
-        """Name all tables for SQL text, by namespace and table, as they are now; returns the names."""
+        """Name all tables for SQL text, by namespace and table; returns the names.
+
+        Every later write, of any process with the same catalog, keeps the names readable
+        and up to date.
+        """
         self.create_tables()
-        names = []
-        for ns, t in self.all_tables():
-            columns = ", ".join(f"`{c}`" for c in schemas.column_names(self.schema(ns, t)))
-            rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{self.folder(ns, t)}/{part}`" for part, _ in self.parts(ns, t))
+        for ns in NAMESPACES:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.names[ns]}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.names[ns]}.{t} AS {rows}")
-            names.append(f"{self.names[ns]}.{t}")
-        return names
+        return [self._publish(ns, t) for ns, t in self.all_tables()]
+
+    def _publish(self, namespace: str, table: str) -> str:
+        """Point the table's name at its current folders, read in one scan."""
+        name, parts = f"{self.names[namespace]}.{table}", ",".join(part for part, _ in self.parts(namespace, table))
+        columns = ", ".join(f"`{c}`" for c in schemas.column_names(self.schema(namespace, table)))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{self.folder(namespace, table)}/{{{parts}}}`")
+        return name
+
+    def _is_published(self, namespace: str, table: str) -> bool:
+        """Whether SQL names this very table, not one of another warehouse."""
+        name = f"{self.names[namespace]}.{table}"
+        if not self.spark.catalog.tableExists(name):
+            return False
+        about = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        return f"`{self.folder(namespace, table)}/" in about.get("View Text", "")
 
     # ------------------------------------------------------------ DML
 
@@ -143,13 +175,14 @@ class Warehouse:
         part = uuid.uuid4().hex[:12]
         self.made.add(f"{self.folder(namespace, table)}/{part}")
         out.write.parquet(f"{self.folder(namespace, table)}/{part}")
-        kept = [x for x in self.parts(namespace, table) if not batch or x[1] != batch]
+        kept = [x for x in self._listed(namespace, table) if not batch or x[1] != batch]
         self._switch(namespace, table, [*kept, (part, batch)])
 
     def rewrite(self, namespace: str, table: str, df: DataFrame) -> None:
         """Replace a table by rows that may be computed from the table itself.
 
-        The version before stays for its readers; older ones that this object wrote go.
+        The version before stays for its readers; older ones that this object wrote go. The
+        table's change log starts anew.
         """
         cols = schemas.column_names(self.schema(namespace, table))
         folder, part = self.folder(namespace, table), uuid.uuid4().hex[:12]
@@ -162,28 +195,75 @@ class Warehouse:
             remove_own_path(self.spark, old)
         del versions[:-2]
 
+    def apply_changes(self, namespace: str, table: str, key: str, changes: DataFrame, label: str = "") -> None:
+        """Insert or replace rows by key.
+
+        ``changes`` holds the rows as they shall be, with the stored row that each replaces
+        in ``old`` (NULL for a new key). Only buckets of keys with a change are written, and
+        without any change nothing is. One rename makes the rows and their entry in the
+        change log current together. The buckets replaced stay for their readers until the
+        next changes, if this object wrote them.
+        """
+        folder, part = self.folder(namespace, table), uuid.uuid4().hex[:12]
+        self.made.add(f"{folder}/{part}")
+        bucket = F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+        changes = changes.withColumns({"label": F.lit(label), "bucket": bucket})
+        changes.write.parquet(f"{folder}/{part}/changes")
+        changes = self.spark.read.schema(changes.schema).parquet(f"{folder}/{part}/changes")
+        touched = {f"{r.bucket}/{self.buckets}" for r in changes.select("bucket").distinct().collect()}
+        if not touched:
+            remove_own_path(self.spark, f"{folder}/{part}")
+            return
+        stored, names = self.parts(namespace, table), {f"{k}/{self.buckets}" for k in range(self.buckets)}
+        dealt = all(batch in names for _, batch in stored)
+        old = [path for path, batch in stored if not dealt or batch in touched]
+        kept = self._rows(namespace, table, old).join(changes.select(key), key, "left_anti")
+        columns = schemas.column_names(self.schema(namespace, table))
+        rows = kept.select(*columns).unionByName(changes.select(*columns)).withColumn("bucket", bucket)
+        rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{folder}/{part}/rows")
+        fs, path = _fs_path(self.spark, f"{folder}/{part}/rows")
+        written = [x.getPath().getName() for x in fs.listStatus(path) if x.isDirectory()]
+        new = [(f"{part}/rows/{name}", f"{name.removeprefix('bucket=')}/{self.buckets}") for name in written]
+        self._switch(namespace, table, [*(x for x in self._listed(namespace, table) if x[0] not in old), *new, (f"{part}/changes", label)])
+        for path in self.replaced.get((namespace, table), []):
+            remove_own_path(self.spark, path)
+        self.replaced[namespace, table] = [f"{folder}/{x}" for x in old if f"{folder}/{x.split('/')[0]}" in self.made]
+
+    def change_log(self, namespace: str, table: str) -> DataFrame | None:
+        """All changes applied since the table was last rewritten, each with the label of its
+        run and the row it replaced in ``old``; None if there are none."""
+        paths = [f"{self.folder(namespace, table)}/{part}" for part, _ in self._listed(namespace, table) if part.endswith("/changes")]
+        return self.spark.read.parquet(*paths).drop("bucket") if paths else None
+
     def purge(self, namespace: str, table: str) -> list[str]:
         """Delete all folders of a table that it no longer reads, if this object wrote them.
 
         Returns the others, which only their owner should delete.
         """
-        folder, current = self.folder(namespace, table), {part for part, _ in self.parts(namespace, table)}
+        folder, current = self.folder(namespace, table), {part for part, _ in self._listed(namespace, table)}
         fs, path = _fs_path(self.spark, folder)
-        names = [x.getPath().getName() for x in fs.listStatus(path) if x.isDirectory()]
-        old = [f"{folder}/{name}" for name in names if name not in current]
+        old, foreign = [], []
+        for name in (x.getPath().getName() for x in fs.listStatus(path) if x.isDirectory()):
+            if not any(part.split("/")[0] == name for part in current):
+                unused = [name]
+            else:  # some buckets of a folder may have been replaced since
+                _, rows = _fs_path(self.spark, f"{folder}/{name}/rows")
+                buckets = [x.getPath().getName() for x in fs.listStatus(rows) if x.isDirectory()] if fs.exists(rows) else []
+                unused = [f"{name}/rows/{x}" for x in buckets if f"{name}/rows/{x}" not in current]
+            (old if f"{folder}/{name}" in self.made else foreign).extend(f"{folder}/{x}" for x in unused)
         for part in old:
-            if part in self.made:
-                remove_own_path(self.spark, part)
+            remove_own_path(self.spark, part)
         self.written.pop((namespace, table), None)
-        return [part for part in old if part not in self.made]
+        self.replaced.pop((namespace, table), None)
+        return foreign
 
     def keep_versions(self) -> None:
         """Leave all versions written so far in place, for readers of the tables as they are."""
         self.written.clear()
+        self.replaced.clear()
 
     def max_value(self, namespace: str, table: str, column: str, without: str | None = None) -> int:
         """Largest value of a numeric column, 0 for an empty table (a single scalar)."""
-        from pyspark.sql import functions as F
         row = self.table(namespace, table, without).agg(F.max(column).alias("m")).first()
         return int(row["m"]) if row and row["m"] is not None else 0
 
