@@ -13,11 +13,13 @@ import tempfile
 import pandas as pd
 import pytest
 
-from playmart_testing import assert_same_rows, data_dir, rows_of
+from playmart_testing import assert_same_rows, data_dir, duck, rows_of
 from playmart import schemas
 from playmart.plans import activity, loads, staging
 from playmart.sources import tables
-from playmart.streaming import jobs
+from playmart.plans.sql import reference_sql
+from playmart.session import new_work_dir
+from playmart.streaming import jobs, levels
 
 
 @pytest.fixture(scope="module")
@@ -81,6 +83,21 @@ def test_user_upsert_covers_every_user(spark, replay):
     assert got.select("user_id").distinct().count() == got.count()
 
 
+def test_closed_level_periods_survive_a_restart(spark, tmp_path):
+    log = pd.read_parquet(os.path.join(data_dir("sf0.01"), "play_log.parquet"))
+    days = log["src_file"].str.extract(r"(\d{4}-\d{2}-\d{2})")[0].rank(method="dense", pct=True)
+    work, counts = new_work_dir(spark, "test-levels"), []
+    for k in range(3):  # each start finds a third of the days, in two files that share a day, and the first day again
+        part = log[(days > k / 3) & (days <= (k + 1) / 3)]
+        for half in range(2):
+            part[half::2].to_parquet(tmp_path / f"log-{k}-{half}.parquet", index=False)
+        log[days == days.min()].to_parquet(tmp_path / f"log-{k}-again.parquet", index=False)
+        found = rows_of(levels.stream_closed_level_periods(spark, str(tmp_path), "log-*.parquet", work))
+        counts.append(len(found))
+    assert 0 < counts[1] < counts[2]
+    assert_same_rows(found, duck(data_dir("sf0.01")).execute(reference_sql()["user_level_changes_stream"]).fetchall())
+
+
 def test_late_row_monitor_sees_late_rows(spark, replay):
     _, out = replay
     got = jobs.stream_late_row_monitor(spark, out, "part-*.parquet", lateness_ms=3_600_000, files_per_trigger=1)
