@@ -50,3 +50,22 @@ def test_staged_files_are_even_without_moving_rows(spark, tmp_path, monkeypatch)
     loads.stage(wh, event_rows(spark, [{"ts": n} for n in range(25)]).coalesce(1))
     files = glob.glob(f"{tmp_path}/staging/events/*/*.parquet")
     assert sorted(pq.ParquetFile(f).metadata.num_rows for f in files) == [5, 10, 10]
+
+
+def test_plays_are_dealt_once_to_match_songs_and_drop_repeats(spark):
+    events = event_rows(spark, [{"ts": 1, "song": "a", "artist": "x"}] * 2 + [{"ts": 2, "song": "b", "artist": "x"}, {"ts": 3}])
+    songs = song_rows(spark, [{"song_id": i, "title": "a", "artist_id": "r", "artist_name": "x"} for i in ("s", "t")])
+    found = model.candidate_songplays(events, songs)
+    assert sum("userAgent" in x or "ts#" in x for x in exchanges(found)) == 0  # only by song and artist
+    assert sorted((r.start_time, r.song_id or "") for r in found.collect()) == [(1, "s"), (1, "t"), (2, ""), (3, "")]
+
+
+def test_a_fact_load_leaves_no_side_tables(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    loads.stage(wh, event_rows(spark, [{"ts": n} for n in range(9)]), song_rows(spark, []))
+    loads.load_step(wh, "time")
+    root = loads.new_work_dir(spark, "x").rsplit("/", 1)[0].removeprefix("file:")
+    before = {*glob.glob(f"{root}/*"), *glob.glob(f"{root}/*/rdd-*")}
+    loads.load_step(wh, "songplays")
+    assert {*glob.glob(f"{root}/*"), *glob.glob(f"{root}/*/rdd-*")} == before
+    assert sorted(r.songplay_id for r in wh.table("model", "songplays").collect()) == [*range(1, 10)]
