@@ -69,3 +69,11 @@ def test_a_fact_load_leaves_no_side_tables(spark, tmp_path):
     loads.load_step(wh, "songplays")
     assert {*glob.glob(f"{root}/*"), *glob.glob(f"{root}/*/rdd-*")} == before
     assert sorted(r.songplay_id for r in wh.table("model", "songplays").collect()) == [*range(1, 10)]
+
+
+def test_tables_differ_if_a_null_changes_its_column_or_a_row_its_count(spark, tmp_path):
+    rows = {"a": [{"ts": 1, "song": "x"}, {"ts": 2}], "b": [{"ts": 1, "artist": "x"}, {"ts": 2}], "c": [{"ts": 1, "song": "x"}] * 2, "d": [{"ts": 2}, {"ts": 1, "song": "x"}]}
+    for name, x in rows.items():
+        loads.stage(Warehouse(spark, f"{tmp_path}/{name}"), event_rows(spark, x))
+    same = {n: loads.same_tables(*[Warehouse(spark, f"{tmp_path}/{x}") for x in ("a", n)]).where("table_name = 'staging.events'").first().same for n in "bcd"}
+    assert same == {"b": False, "c": False, "d": True}
