@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions.time import utc_date
+from playmart.operators.ranking import dealt_by
 from playmart.plans import model
 from playmart.plans.loads import fresh_warehouse, stage
 from playmart.plans.star import staged_events, staged_songs
@@ -82,7 +83,8 @@ def compact_staging(wh: Warehouse) -> DataFrame:
     before staging is touched); staging.events is then overwritten from them.
     """
     cols = schemas.column_names(schemas.STAGING_EVENTS)
-    compacted = wh.table("staging", "events").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    # Few records repeat, so they are dealt out first and grouped once.
+    compacted = dealt_by(wh.table("staging", "events"), cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     kept = f"{wh.root.rstrip('/')}/staging/events_copies"
     compacted.write.mode("overwrite").parquet(kept)
     result = wh.spark.read.parquet(kept)

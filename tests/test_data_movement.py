@@ -77,3 +77,13 @@ def test_tables_differ_if_a_null_changes_its_column_or_a_row_its_count(spark, tm
         loads.stage(Warehouse(spark, f"{tmp_path}/{name}"), event_rows(spark, x))
     same = {n: loads.same_tables(*[Warehouse(spark, f"{tmp_path}/{x}") for x in ("a", n)]).where("table_name = 'staging.events'").first().same for n in "bcd"}
     assert same == {"b": False, "c": False, "d": True}
+
+
+def test_records_are_dealt_once(spark, tmp_path):
+    log = log_rows(spark, [{"ts": 1, "length": 2.5}] * 2 + [{"ts": 1, "length": 2.5, "src_file": "b"}, {"ts": 2}])
+    found = activity.duplicate_log_records(log)
+    assert len(exchanges(found)) == 2  # the records, then the counts of each file
+    assert rows_of(found.orderBy("src_file")) == [("a", 3, 1, 0), ("b", 1, 0, 1)]
+    wh = Warehouse(spark, str(tmp_path))
+    loads.stage(wh, event_rows(spark, [{"ts": 1, "length": 2.5}] * 2 + [{"ts": 2}]))
+    assert sorted((r.ts, r.copies) for r in layout.compact_staging(wh).collect()) == [(1, 2), (2, 1)]
