@@ -87,3 +87,10 @@ def test_records_are_dealt_once(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path))
     loads.stage(wh, event_rows(spark, [{"ts": 1, "length": 2.5}] * 2 + [{"ts": 2}]))
     assert sorted((r.ts, r.copies) for r in layout.compact_staging(wh).collect()) == [(1, 2), (2, 1)]
+
+
+def test_level_at_an_instant_needs_no_join_by_user(spark):
+    log = log_rows(spark, [{"ts": 1}, {"ts": 5, "level": "paid"}, {"ts": 7, "level": "paid"}, {"ts": 9}])
+    found = activity.user_level_as_of(log, 8)
+    assert not re.search(r"Join \[userId#\d+\],", found._jdf.queryExecution().executedPlan().toString())
+    assert rows_of(found) == [(1, "paid", 5)]
