@@ -94,3 +94,12 @@ def test_level_at_an_instant_needs_no_join_by_user(spark):
     found = activity.user_level_as_of(log, 8)
     assert not re.search(r"Join \[userId#\d+\],", found._jdf.queryExecution().executedPlan().toString())
     assert rows_of(found) == [(1, "paid", 5)]
+
+
+def test_only_plays_of_resolved_texts_are_dealt(spark):
+    catalogue = spark.createDataFrame([("f", "s", "r", 1, None, None, None, "X", "Song", 1.0, 2000)],
+                                      "src_file string, song_id string, artist_id string, num_songs long, artist_latitude double, artist_longitude double, artist_location string, artist_name string, title string, duration double, year short")
+    log = log_rows(spark, [{"ts": 1, "song": "song ", "artist": "x"}] * 2 + [{"ts": 2, "song": "Song", "artist": "X"}, {"ts": 3, "song": "other", "artist": "x"}])
+    found = quality.normalized_song_match(log, catalogue)
+    assert not any("userAgent" in x for x in exchanges(found))
+    assert rows_of(found) == [(1, 1, 1, "song ", "s")]
