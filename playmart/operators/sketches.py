@@ -14,8 +14,10 @@ plus one batch.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +26,13 @@ from pyspark.sql import types as T
 from playmart.session import checkpoint_root
 
 
-def _reduce(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
+def _reduce(counts: Counter, k: int) -> tuple[Counter, int]:
     """Keep at most k counters: subtract the (k+1)-th largest value, drop the non-positive."""
     if len(counts) <= k:
         return counts, 0
-    cut = int(counts.nlargest(k + 1).iloc[-1])
-    kept = counts - cut
-    return kept[kept > 0], cut
+    values = np.fromiter(counts.values(), "int64", len(counts))
+    cut = int(np.partition(values, -(k + 1))[-(k + 1)])
+    return Counter({item: n - cut for item, n in counts.items() if n > cut}), cut
 
 
 def misra_gries_partitions(df: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
@@ -45,23 +47,17 @@ def misra_gries_partitions(df: DataFrame, keys: Sequence[str], k: int) -> DataFr
                           + [T.StructField("count", T.LongType()), T.StructField("slack", T.LongType())])
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = None
+        counters = Counter()
         slack = 0
         seen = 0
         for batch in batches:
             batch = batch.dropna(subset=keys)
-            if batch.empty:
-                continue
             seen += len(batch)
-            exact = batch.groupby(keys, sort=False).size().astype("int64")
-            counters = exact if counters is None else counters.add(exact, fill_value=0).astype("int64")
+            counters.update(zip(*(batch[c] for c in keys)))
             counters, cut = _reduce(counters, k)
             slack += cut
-        rows = counters.rename("count").reset_index() if counters is not None and len(counters) else None
-        if rows is not None:
-            rows.columns = keys + ["count"]
-            rows["slack"] = 0
-            yield rows[keys + ["count", "slack"]]
+        if counters:
+            yield pd.DataFrame([(*item, n, 0) for item, n in counters.items()], columns=[*keys, "count", "slack"])
         yield pd.DataFrame({**{c: [None] for c in keys}, "count": [seen], "slack": [slack]})
 
     return df.select(*keys).mapInPandas(fold, schema)
