@@ -103,3 +103,11 @@ def test_only_plays_of_resolved_texts_are_dealt(spark):
     found = quality.normalized_song_match(log, catalogue)
     assert not any("userAgent" in x for x in exchanges(found))
     assert rows_of(found) == [(1, 1, 1, "song ", "s")]
+
+
+def test_large_inputs_get_more_state_partitions_and_state_on_disk(spark, tmp_path):
+    assert streams.state_partitions(spark, 10 << 30) == 320
+    log_rows(spark, [{"ts": 1}, {"ts": 2}]).coalesce(1).write.parquet(f"{tmp_path}/log/play_log.parquet")
+    found = streams.stream_session_windows(spark, f"{tmp_path}/log", "play_log.parquet", work=f"{tmp_path}/work")
+    assert rows_of(found) == [(1, 1, 2, 2, 2)]
+    assert "RocksDB" in open(f"{tmp_path}/work/checkpoint/offsets/0").read()
