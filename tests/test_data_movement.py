@@ -111,3 +111,10 @@ def test_large_inputs_get_more_state_partitions_and_state_on_disk(spark, tmp_pat
     found = streams.stream_session_windows(spark, f"{tmp_path}/log", "play_log.parquet", work=f"{tmp_path}/work")
     assert rows_of(found) == [(1, 1, 2, 2, 2)]
     assert "RocksDB" in open(f"{tmp_path}/work/checkpoint/offsets/0").read()
+
+
+def test_segments_are_learned_from_stored_users(spark, tmp_path):
+    log_rows(spark, [{"userId": str(u), "song": f"s{s}", "artist": "x", "ts": s} for u in range(1, 9) for s in range(u)]).write.parquet(f"{tmp_path}/log")
+    found = ml.listener_segments(spark.read.parquet(f"{tmp_path}/log"), k=2)
+    assert not any(str(tmp_path) in x for x in found.inputFiles())
+    assert found.count() == 8
