@@ -113,6 +113,17 @@ def test_large_inputs_get_more_state_partitions_and_state_on_disk(spark, tmp_pat
     assert "RocksDB" in open(f"{tmp_path}/work/checkpoint/offsets/0").read()
 
 
+def test_recommendations_are_the_best_of_all_items(spark, monkeypatch):
+    # Two groups of listeners, made up, and one user who played nearly everything.
+    plays = [(u, s) for u in range(1, 13) for s in range(30) if (s % 2 == u % 2 and (u * s) % 5) or (u == 12 and s > 4)]
+    log = log_rows(spark, [{"userId": str(u), "song": f"s{s}", "artist": "x", "ts": 1} for u, s in plays])
+    best = sorted(rows_of(ml.recommend_songs(log, k=3)))
+    assert len(best) == 29  # two never listened, and one has two songs left
+    for heads in ([4], [8, 16], [30]):
+        monkeypatch.setattr(ml, "HEADS", heads)
+        assert sorted(rows_of(ml.recommend_songs(log, k=3))) == best
+
+
 def test_segments_are_learned_from_stored_users(spark, tmp_path):
     log_rows(spark, [{"userId": str(u), "song": f"s{s}", "artist": "x", "ts": s} for u in range(1, 9) for s in range(u)]).write.parquet(f"{tmp_path}/log")
     found = ml.listener_segments(spark.read.parquet(f"{tmp_path}/log"), k=2)
