@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import glob
+import os
 import re
 
 import pyarrow.parquet as pq
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from playmart import schemas, warehouse
+from playmart.operators.ranking import number_rows
 from playmart.plans import activity, layout, loads, ml, model, quality
 from playmart.streaming import jobs as streams
 from playmart.warehouse import Warehouse
@@ -129,3 +132,20 @@ def test_segments_are_learned_from_stored_users(spark, tmp_path):
     found = ml.listener_segments(spark.read.parquet(f"{tmp_path}/log"), k=2)
     assert not any(str(tmp_path) in x for x in found.inputFiles())
     assert found.count() == 8
+
+
+def test_large_writes_have_more_and_smaller_tasks(spark, tmp_path, monkeypatch):
+    spark.range(5000).write.parquet(f"{tmp_path}/ids")
+    ids, keys = spark.read.parquet(f"{tmp_path}/ids"), ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")
+    before = [spark.conf.get(k) for k in keys]
+    monkeypatch.setattr(warehouse, "TASK_BYTES", 1000)
+    with warehouse.writing(ids.distinct()):
+        assert int(spark.conf.get(keys[0])) == -(-sum(os.path.getsize(f) for f in glob.glob(f"{tmp_path}/ids/*.parquet")) // 1000) > 4
+        assert spark.conf.get(keys[1]).rstrip("b") == "2000"
+    assert [spark.conf.get(k) for k in keys] == before
+
+
+def test_numbered_rows_are_not_moved_again_for_their_offsets(spark):
+    found = number_rows(spark.range(50).select((-F.col("id")).alias("n")), [F.col("n")], "pos", 3)
+    assert len(exchanges(found)) == 1  # the counts of each range
+    assert sorted((r.pos, r.n) for r in found.collect()) == [(k + 1, k - 49) for k in range(50)]
