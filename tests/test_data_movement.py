@@ -149,3 +149,11 @@ def test_numbered_rows_are_not_moved_again_for_their_offsets(spark):
     found = number_rows(spark.range(50).select((-F.col("id")).alias("n")), [F.col("n")], "pos", 3)
     assert len(exchanges(found)) == 1  # the counts of each range
     assert sorted((r.pos, r.n) for r in found.collect()) == [(k + 1, k - 49) for k in range(50)]
+
+
+def test_latest_users_are_found_without_sorting_the_log(spark):
+    events = event_rows(spark, [{"ts": 1, "level": "free"}, {"ts": 3, "level": "paid"}, {"ts": 2, "level": "free"}, {"userId": 2, "ts": 9}, {"userId": 2, "ts": None, "level": "paid"}, {"userId": None, "ts": 1}])
+    found = model.user_rows(events)
+    steps = re.findall(r"\b(Sort|HashAggregate)\b", found._jdf.queryExecution().executedPlan().toString())
+    assert steps[-1] == "HashAggregate"  # the step next to the log
+    assert sorted((r.user_id, r.level) for r in found.collect()) == [(1, "paid"), (2, "paid")]
