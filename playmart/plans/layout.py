@@ -25,6 +25,7 @@ from playmart.operators.ranking import dealt_by
 from playmart.plans import model
 from playmart.plans.loads import fresh_warehouse, stage
 from playmart.plans.star import staged_events, staged_songs
+from playmart.session import side_tables
 from playmart.warehouse import Warehouse, write_bucketed
 
 
@@ -49,7 +50,8 @@ def run_write_fact_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     events, songs = staged_events(spark, data_dir), staged_songs(spark, data_dir)
     stage(wh, events, songs)
     ev, so = wh.table("staging", "events"), wh.table("staging", "songs")
-    names = write_fact_layout(wh, model.load_songplays(ev, so), model.upsert_songs(so))
+    with side_tables(spark):
+        names = write_fact_layout(wh, model.load_songplays(ev, so), model.upsert_songs(so))
     return spark.table(names["songplays"])
 
 

@@ -157,3 +157,11 @@ def test_latest_users_are_found_without_sorting_the_log(spark):
     steps = re.findall(r"\b(Sort|HashAggregate)\b", found._jdf.queryExecution().executedPlan().toString())
     assert steps[-1] == "HashAggregate"  # the step next to the log
     assert sorted((r.user_id, r.level) for r in found.collect()) == [(1, "paid"), (2, "paid")]
+
+
+def test_each_bucket_is_written_by_one_task(spark, tmp_path):
+    rows = spark.range(400).select((F.col("id") % 50).cast("string").alias("song_id"), "id").repartition(8)
+    warehouse.write_bucketed(rows, "few_files", f"{tmp_path}/few", "song_id", 4, ["id"])
+    assert len(glob.glob(f"{tmp_path}/few/*.parquet")) == 4
+    assert spark.table("few_files").count() == 400
+    spark.sql("DROP TABLE few_files")
