@@ -26,7 +26,7 @@ from playmart.plans import model
 from playmart.plans.loads import fresh_warehouse, stage
 from playmart.plans.star import staged_events, staged_songs
 from playmart.session import side_tables
-from playmart.warehouse import Warehouse, write_bucketed
+from playmart.warehouse import Warehouse, write_bucketed, writing
 
 
 def _buckets(spark: SparkSession, buckets: int | None) -> int:
@@ -88,7 +88,8 @@ def compact_staging(wh: Warehouse) -> DataFrame:
     # Few records repeat, so they are dealt out first and grouped once.
     compacted = dealt_by(wh.table("staging", "events"), cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     kept = f"{wh.root.rstrip('/')}/staging/events_copies"
-    compacted.write.mode("overwrite").parquet(kept)
+    with writing(compacted):
+        compacted.write.mode("overwrite").parquet(kept)
     result = wh.spark.read.parquet(kept)
     wh.rewrite("staging", "events", result)
     return result

@@ -165,3 +165,12 @@ def test_each_bucket_is_written_by_one_task(spark, tmp_path):
     assert len(glob.glob(f"{tmp_path}/few/*.parquet")) == 4
     assert spark.table("few_files").count() == 400
     spark.sql("DROP TABLE few_files")
+
+
+def test_compaction_deals_records_in_tasks_that_fit(spark, tmp_path, monkeypatch):
+    seen, real = [], layout.writing
+    monkeypatch.setattr(layout, "writing", lambda df: seen.append(df.columns[-1]) or real(df))
+    wh = Warehouse(spark, str(tmp_path))
+    loads.stage(wh, event_rows(spark, [{"ts": 1}] * 3))
+    assert [r.copies for r in layout.compact_staging(wh).collect()] == [3]
+    assert seen == ["copies"]
