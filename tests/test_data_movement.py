@@ -159,6 +159,17 @@ def test_latest_users_are_found_without_sorting_the_log(spark):
     assert sorted((r.user_id, r.level) for r in found.collect()) == [(1, "paid"), (2, "paid")]
 
 
+def test_a_refresh_compares_rows_by_hashes(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(loads, "stored", lambda df, purpose: seen.append(df) or df)
+    wh = Warehouse(spark, str(tmp_path))
+    loads.run_etl(wh, [(event_rows(spark, [{"ts": 1}, {"ts": 2, "level": None}]), song_rows(spark, []))])
+    found = loads.full_refresh(wh, event_rows(spark, [{"ts": 1}, {"ts": 2, "location": None}, {"ts": 2, "location": None, "sessionId": 2}]), song_rows(spark, []))
+    moved = exchanges(seen[-1])
+    assert moved and all("(hash_1" in x for x in moved)
+    assert {r.table_name: tuple(r)[1:] for r in found.collect()}["songplays"] == (2, 3, 1, 2)
+
+
 def test_each_bucket_is_written_by_one_task(spark, tmp_path):
     rows = spark.range(400).select((F.col("id") % 50).cast("string").alias("song_id"), "id").repartition(8)
     warehouse.write_bucketed(rows, "few_files", f"{tmp_path}/few", "song_id", 4, ["id"])
