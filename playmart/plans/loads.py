@@ -52,8 +52,13 @@ def _run_col(wh: Warehouse) -> str | None:
 
 
 def stage(wh: Warehouse, events: DataFrame | None = None, songs: DataFrame | None = None, batch: str = "") -> None:
-    """Append typed staging rows (already conformed) to the staging tables."""
+    """Append typed staging rows (already conformed) to the staging tables.
+
+    Each file holds events with the same long texts next to each other. So they take less
+    space, in the file and wherever a load moves them between tasks.
+    """
     if events is not None:
+        events = events.sortWithinPartitions("userAgent", "location", "userId", "sessionId", "ts")
         wh.append("staging", "events", events, spread=True, batch=batch)
     if songs is not None:
         wh.append("staging", "songs", songs, spread=True, batch=batch)

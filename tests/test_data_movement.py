@@ -185,3 +185,10 @@ def test_compaction_deals_records_in_tasks_that_fit(spark, tmp_path, monkeypatch
     loads.stage(wh, event_rows(spark, [{"ts": 1}] * 3))
     assert [r.copies for r in layout.compact_staging(wh).collect()] == [3]
     assert seen == ["copies"]
+
+
+def test_staged_events_with_the_same_texts_lie_together(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    loads.stage(wh, event_rows(spark, [{"ts": n, "userAgent": f"agent {n % 3}"} for n in range(30)]).coalesce(1))
+    (file,) = glob.glob(f"{tmp_path}/staging/events/*/*.parquet")
+    assert pq.read_table(file)["userAgent"].to_pylist() == ["agent 0"] * 10 + ["agent 1"] * 10 + ["agent 2"] * 10
