@@ -11,6 +11,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from playmart import schemas, warehouse
+from playmart.operators import ranking
 from playmart.operators.ranking import number_rows
 from playmart.plans import activity, layout, loads, ml, model, quality
 from playmart.streaming import jobs as streams
@@ -192,3 +193,17 @@ def test_staged_events_with_the_same_texts_lie_together(spark, tmp_path):
     loads.stage(wh, event_rows(spark, [{"ts": n, "userAgent": f"agent {n % 3}"} for n in range(30)]).coalesce(1))
     (file,) = glob.glob(f"{tmp_path}/staging/events/*/*.parquet")
     assert pq.read_table(file)["userAgent"].to_pylist() == ["agent 0"] * 10 + ["agent 1"] * 10 + ["agent 2"] * 10
+
+
+def test_stored_plays_are_dropped_and_new_ones_numbered_in_one_shuffle(spark, tmp_path, monkeypatch):
+    seen, real = [], ranking.stored
+    monkeypatch.setattr(ranking, "stored", lambda df, purpose: seen.append(df) or real(df, purpose))
+    wh = Warehouse(spark, str(tmp_path))
+    loads.stage(wh, event_rows(spark, [{"ts": 1, "song": "a", "artist": "x"}, {"ts": 2}, {"ts": 3, "sessionId": None}]), song_rows(spark, []))
+    loads.load_step(wh, "songplays")
+    loads.stage(wh, event_rows(spark, [{"ts": 2, "level": "paid"}, {"ts": 4}]), song_rows(spark, [{"song_id": "s", "title": "a", "artist_id": "r", "artist_name": "x"}]))
+    loads.load_step(wh, "songplays")
+    moved = [x for x in exchanges(seen[-1]) if "start_time" in x]
+    assert len(moved) == 1 and "range" in moved[0]
+    assert sorted((r.songplay_id, r.start_time, r.song_id) for r in wh.table("model", "songplays").collect()) == [
+        (1, 1, None), (2, 2, None), (3, 3, None), (4, 1, "s"), (5, 3, None), (6, 4, None)]
