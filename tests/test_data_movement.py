@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playmart import schemas, warehouse
 from playmart.operators import ranking
 from playmart.operators.ranking import number_rows
-from playmart.plans import activity, layout, loads, ml, model, quality
+from playmart.plans import activity, erasure, layout, loads, ml, model, quality
 from playmart.streaming import jobs as streams
 from playmart.warehouse import Warehouse
 from playmart_testing import rows_of
@@ -207,3 +207,21 @@ def test_stored_plays_are_dropped_and_new_ones_numbered_in_one_shuffle(spark, tm
     assert len(moved) == 1 and "range" in moved[0]
     assert sorted((r.songplay_id, r.start_time, r.song_id) for r in wh.table("model", "songplays").collect()) == [
         (1, 1, None), (2, 2, None), (3, 3, None), (4, 1, "s"), (5, 3, None), (6, 4, None)]
+
+
+def test_erasing_few_users_moves_no_events(spark, tmp_path, monkeypatch):
+    spark.range(100_000).write.parquet(f"{tmp_path}/users")
+    few = spark.read.parquet(f"{tmp_path}/users").where("id = 1").select(F.col("id").cast("int").alias("user_id"))
+    wh, plans, real = Warehouse(spark, f"{tmp_path}/wh"), {}, Warehouse.rewrite
+    loads.stage(wh, event_rows(spark, [{"ts": 1}, {"ts": 2, "userId": 2}]))
+    monkeypatch.setattr(Warehouse, "rewrite", lambda self, ns, t, df: plans.update({t: df._jdf.queryExecution().executedPlan().toString()}) or real(self, ns, t, df))
+    monkeypatch.setattr(wh, "purge", lambda ns, t: [])
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "20000")
+    try:
+        found = {r.table_name: r.removed_rows for r in erasure.erase_users(wh, few).collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plans["events"] and "SortMergeJoin" not in plans["events"]
+    assert found["events"] == 1
