@@ -225,3 +225,11 @@ def test_erasing_few_users_moves_no_events(spark, tmp_path, monkeypatch):
         spark.conf.set(key, before)
     assert "BroadcastHashJoin" in plans["events"] and "SortMergeJoin" not in plans["events"]
     assert found["events"] == 1
+
+
+def test_sorted_layouts_are_written_in_tasks_that_fit(spark, tmp_path, monkeypatch):
+    seen, real = [], warehouse.writing
+    monkeypatch.setattr(warehouse, "writing", lambda df: seen.append(df.columns) or real(df))
+    warehouse.write_layout(spark.range(9), f"{tmp_path}/sorted", sort_by=["id"])
+    assert seen == [["id"]]
+    assert spark.read.parquet(f"{tmp_path}/sorted").count() == 9
