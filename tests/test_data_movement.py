@@ -117,6 +117,14 @@ def test_large_inputs_get_more_state_partitions_and_state_on_disk(spark, tmp_pat
     assert "RocksDB" in open(f"{tmp_path}/work/checkpoint/offsets/0").read()
 
 
+def test_streams_know_plays_by_hashes(spark, tmp_path):
+    plays = [{"ts": 1, "song": "a", "artist": "x"}] * 2 + [{"ts": 1, "song": "a", "artist": "x", "location": place} for place in (None, "")]
+    log_rows(spark, plays).coalesce(1).write.parquet(f"{tmp_path}/log/play_log.parquet")
+    found = streams.stream_hourly_top_songs(spark, f"{tmp_path}/log", "play_log.parquet", work=f"{tmp_path}/work")
+    assert rows_of(found) == [(0, 1, "a", "x", 3)]
+    assert streams._open_state(spark, f"{tmp_path}/work/checkpoint", 1).select("key.*").columns == ["play_1", "play_2", "event_time"]
+
+
 def test_recommendations_are_the_best_of_all_items(spark, monkeypatch):
     # Two groups of listeners, made up, and one user who played nearly everything.
     plays = [(u, s) for u in range(1, 13) for s in range(30) if (s % 2 == u % 2 and (u * s) % 5) or (u == 12 and s > 4)]
