@@ -125,6 +125,14 @@ def test_streams_know_plays_by_hashes(spark, tmp_path):
     assert streams._open_state(spark, f"{tmp_path}/work/checkpoint", 1).select("key.*").columns == ["play_1", "play_2", "event_time"]
 
 
+def test_a_fact_stream_runs_no_batch_without_input(spark, tmp_path):
+    log_rows(spark, [{"ts": 1}, {"ts": 1}, {"ts": 2_000_000_000}]).coalesce(1).write.parquet(f"{tmp_path}/log/play_log.parquet")
+    catalogue = spark.createDataFrame([], "src_file string, song_id string, artist_id string, num_songs long, artist_latitude double, artist_longitude double, artist_location string, artist_name string, title string, duration double, year short")
+    found = streams.stream_songplays(spark, f"{tmp_path}/log", "play_log.parquet", catalogue, work=f"{tmp_path}/work")
+    assert sorted(r.start_time for r in found.collect()) == [1, 2_000_000_000]
+    assert [x for x in os.listdir(f"{tmp_path}/work/checkpoint/offsets") if x.isdigit()] == ["0"]
+
+
 def test_recommendations_are_the_best_of_all_items(spark, monkeypatch):
     # Two groups of listeners, made up, and one user who played nearly everything.
     plays = [(u, s) for u in range(1, 13) for s in range(30) if (s % 2 == u % 2 and (u * s) % 5) or (u == 12 and s > 4)]
